@@ -130,3 +130,13 @@ def reporting_calendar(dates: DataFrame, column: str = "as_of",
         month_fraction_expr(d).alias("month_fraction"),
         week_fraction_expr(d).alias("week_fraction"),
     )
+
+
+def micros_between(start: str, end: str) -> Column:
+    """Microseconds from ``start`` to ``end`` on zone-less timestamps (no time-zone shifts)."""
+    return F.expr(f"timestampdiff(MICROSECOND, `{start}`, `{end}`)")
+
+
+def monday_of(c: Column) -> Column:
+    """The Monday on or before a date (or the date of a timestamp)."""
+    return F.date_trunc("week", c.cast("date")).cast("date")

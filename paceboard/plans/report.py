@@ -236,3 +236,14 @@ def team_ranking(card: DataFrame) -> DataFrame:
     ranked = teams.withColumn("points_per_head", per_head)
     return ranked.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("points_per_head").desc_nulls_last())))
+
+
+def reporting_calendar_job(spark, source_dir) -> DataFrame:
+    """Reporting periods for every as-of date on which the activity log has events."""
+    from paceboard.functions.calendar import reporting_calendar
+
+    dates = (
+        Sources(spark, source_dir).activity.where(F.col("activity_date").isNotNull())
+        .select(F.col("activity_date").alias("as_of")).distinct()
+    )
+    return reporting_calendar(dates)
