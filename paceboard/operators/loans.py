@@ -215,3 +215,69 @@ def as_seen_on(loans: DataFrame, as_of) -> DataFrame:
     return loans.select(
         *[F.when(F.col(c) < cut, F.col(c)).alias(c) if c in milestones else F.col(c) for c in loans.columns]
     )
+
+
+def agent_loan_measures(loans: DataFrame, period: ReportPeriod, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The scorecard's per-code loan measures in one pass over the extract.
+
+    Month production, open pipeline and opt-outs all group loans rows by
+    code, so one scan and one partial aggregation serve them. ``core_rows``
+    tells whether the code has any core row, which decides whether it is
+    graded on monthly production.
+    """
+    core = is_core_program("program", cfg)
+    start = midnight(period.month_start)
+    exit_col = exit_ts()
+    is_open = (
+        core & F.col("in_process_ts").isNotNull() & F.col("denied_ts").isNull() & F.col("funded_ts").isNull()
+        & F.col("withdrawn_ts").isNull() & F.col("rescinded_ts").isNull()
+    )
+    is_opt_out = (
+        core & exit_col.between(midnight(period.week_start), midnight(period.week_end))
+        & (exit_col > F.col("approved_ts"))
+    )
+    return loans.groupBy(key_form("employee_code").alias("employee_code")).agg(
+        F.count_if(core).alias("core_rows"),
+        F.count_if(core & (F.col("funded_ts") >= start)).alias("funded_month"),
+        F.count_if(core & (F.col("appraisal_ts") >= start)).alias("appraisals_month"),
+        F.count_distinct(F.when(is_open, F.col("application_ts"))).alias("open_loans"),
+        F.count_if(F.coalesce(is_opt_out, F.lit(False))).alias("opt_outs"),
+    )
+
+
+def agent_cohort_measures(loans: DataFrame, period: ReportPeriod, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Core and other pre-process cohorts per code in one pass (see ``pullthrough_cohort``).
+
+    The four counts are null for a code without a qualifying row of that kind.
+    """
+    keyed = loans.select(
+        key_form("employee_code").alias("employee_code"), "loan_id", "program", "pre_process_ts", "funded_ts")
+    in_window = F.col("pre_process_ts").between(midnight(period.cohort_start), midnight(period.cohort_end))
+    core, other = is_core_program("program", cfg), is_other_program("program", cfg)
+    cohort = (
+        keyed.where(in_window & (core | other))
+        .groupBy("employee_code", "loan_id")
+        .agg(F.count_if(core).alias("m_core"), F.count_if(other).alias("m_other"))
+    )
+    numbered = cohort.where(F.col("loan_id").isNotNull()).select("employee_code", "loan_id")
+    all_rows = (
+        keyed.where(F.col("loan_id").isNotNull())
+        .join(numbered, ["employee_code", "loan_id"], "left_semi")
+        .groupBy("employee_code", "loan_id")
+        .agg(F.count(F.lit(1)).alias("k"), F.count("funded_ts").alias("f"))
+    )
+    per_loan = cohort.join(all_rows, ["employee_code", "loan_id"], "left")
+    no_id = F.col("loan_id").isNull()
+
+    def sums(m):
+        return (F.sum(F.when(no_id, F.col(m)).otherwise(F.col(m) * F.col("k"))),
+                F.sum(F.when(no_id, F.lit(0)).otherwise(F.col(m) * F.col("f"))),
+                F.max(F.col(m)) > 0)
+
+    core_n, core_f, has_core = sums("m_core")
+    other_n, other_f, has_other = sums("m_other")
+    return per_loan.groupBy("employee_code").agg(
+        F.when(has_core, core_n).alias("preip_cohort"), F.when(has_core, core_f).alias("funded_since"),
+        F.when(has_other, other_n).alias("preip_cohort_other"),
+        F.when(has_other, other_f).alias("funded_since_other"),
+    )

@@ -38,49 +38,67 @@ def prorated_targets(targets: DataFrame, period: ReportPeriod) -> DataFrame:
     )
 
 
+def _points(tier_key, actual, target, cfg: ReportConfig):
+    reached = actual >= target
+    return (
+        F.when((tier_key == cfg.goal_tier) & reached, F.lit(cfg.goal_points))
+        .when((tier_key == cfg.expectation_tier) & reached, F.lit(cfg.expectation_points))
+        .when((tier_key == cfg.minimum_tier) & reached, F.lit(cfg.minimum_points))
+        .when((tier_key == cfg.minimum_tier) & (actual < target), F.lit(cfg.below_minimum_points))
+    )
+
+
+def _best(points, target, tier):
+    """Aggregate picking the most points, then the larger target, then the first tier spelling.
+
+    ``min`` over (-points, -target, tier) orders exactly that way; pairs with
+    no points are left out. Being an aggregate, it combines partially before
+    the shuffle instead of sorting every pair of an agent.
+    """
+    return F.min(F.when(points.isNotNull(), F.struct(
+        (-points).alias("neg_points"), (-target).alias("neg_target"), tier.alias("tier"))))
+
+
+def _tiers(prorated: DataFrame, columns) -> DataFrame:
+    return prorated.select(
+        label("division").alias("_division"), F.col("tier").alias("_tier"),
+        label("tier").alias("_tier_key"), *columns)
+
+
+def grade_many(metrics: DataFrame, prorated: DataFrame, specs, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Grade several metrics of each agent in one pass.
+
+    ``specs`` is a list of (actual column, target column, output prefix).
+    ``metrics`` needs employee_code and division. Every agent meets every
+    targets row of its division (ignoring case and trailing spaces). The
+    targets table is a fixed configuration table of a few rows per division,
+    so it is broadcast; a shuffle join by division would put all agents of a
+    division into one task. Agents with no scored pair for a metric get nulls.
+    """
+    tiers = _tiers(prorated, [F.col(t) for _, t, _ in specs])
+    agents = metrics.select("employee_code", label("division").alias("_division"), *[a for a, _, _ in specs])
+    pairs = agents.join(F.broadcast(tiers), "_division", "inner")
+    best = pairs.groupBy("employee_code").agg(*[
+        _best(_points(F.col("_tier_key"), F.col(a), F.col(t), cfg), F.col(t), F.col("_tier")).alias(f"_{p}")
+        for a, t, p in specs])
+    out = [F.col("employee_code")]
+    for a, t, p in specs:
+        out += [
+            (-F.col(f"_{p}.neg_target")).alias(f"{p}_target"),
+            (-F.col(f"_{p}.neg_points")).alias(f"{p}_points"),
+            F.col(f"_{p}.tier").alias(f"{p}_tier"),
+        ]
+    return best.select(*out)
+
+
 def grade(metrics: DataFrame, prorated: DataFrame, actual: str, target: str,
           prefix: str, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Best tier reached per agent: ``<prefix>_target``, ``<prefix>_points``, ``<prefix>_tier``.
 
-    ``metrics`` needs employee_code, division and the actual column. The
-    targets table is a fixed configuration table (a few rows per division),
-    so it is broadcast; joining by division through a shuffle would put every
-    agent of a division into one task.
+    Agents with no scored pair have no row.
     """
-    tiers = prorated.select(
-        label("division").alias("_division"),
-        F.col("tier").alias("_tier"),
-        label("tier").alias("_tier_key"),
-        F.col(target).alias("_target"),
-    )
-    agents = metrics.select(
-        "employee_code", label("division").alias("_division"), F.col(actual).alias("_actual"))
-    reached = F.col("_actual") >= F.col("_target")
-    tier = F.col("_tier_key")
-    points = (
-        F.when((tier == cfg.goal_tier) & reached, F.lit(cfg.goal_points))
-        .when((tier == cfg.expectation_tier) & reached, F.lit(cfg.expectation_points))
-        .when((tier == cfg.minimum_tier) & reached, F.lit(cfg.minimum_points))
-        .when((tier == cfg.minimum_tier) & (F.col("_actual") < F.col("_target")),
-              F.lit(cfg.below_minimum_points))
-    )
-    scored = (
-        agents.join(F.broadcast(tiers), "_division", "inner")
-        .withColumn("_points", points)
-        .where(F.col("_points").isNotNull())
-    )
-    best = Window.partitionBy("employee_code").orderBy(
-        F.col("_points").desc(), F.col("_target").desc(), F.col("_tier").asc())
-    return (
-        scored.withColumn("_rn", F.row_number().over(best))
-        .where(F.col("_rn") == 1)
-        .select(
-            "employee_code",
-            F.col("_target").alias(f"{prefix}_target"),
-            F.col("_points").alias(f"{prefix}_points"),
-            F.col("_tier").alias(f"{prefix}_tier"),
-        )
-    )
+    graded = grade_many(metrics, prorated, [(actual, target, prefix)], cfg)
+    return graded.where(F.col(f"{prefix}_points").isNotNull())
 
 
 def tier_funded_month(mtd: DataFrame, prorated: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:

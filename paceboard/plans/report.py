@@ -8,6 +8,7 @@ folded and pushed into the Parquet scans.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,15 @@ def _zero(c: str):
 def scorecard_from(src: Sources, period: ReportPeriod, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Scorecard per active Refi Plus agent, unordered.
 
-    Every right side of the final left joins is at agent (or team) grain, so
-    the joins never multiply spine rows, and each is small enough for Spark's
-    size-checked broadcast or a cheap sort-merge join.
+    Facts are reduced to one row per code before they meet the spine: one
+    aggregation over the loans serves month production, pipeline and
+    opt-outs; one pass serves both cohorts; one aggregation grades all
+    three metrics. Every right side of the final left joins is at agent (or
+    team) grain, so the joins never multiply spine rows and Spark can
+    broadcast them under its size threshold. The conformed roster is small
+    next to the facts and feeds four branches, so it is cached once.
     """
-    agents = agents_of(src.roster, cfg)
+    agents = agents_of(src.roster, cfg).persist(StorageLevel.MEMORY_AND_DISK)
     weekly = act.weekly_lead_activity(src.activity, agents, period, cfg)
 
     excluded = [c.rstrip(" ").upper() for c in cfg.excluded_codes]
@@ -57,29 +62,29 @@ def scorecard_from(src: Sources, period: ReportPeriod, cfg: ReportConfig = DEFAU
 
     phone = ph.agent_phone_totals(ph.phone_totals(ph.phone_dedup(
         ph.phone_daily(agents, src.phone_snapshots, src.talk_daily, period, cfg))))
-    outs = ln.opt_outs(src.loans, period, cfg)
-    pipeline = ln.open_loans(src.loans, agents, cfg).select("employee_code", "open_loans")
-    mtd = ln.mtd_production(src.loans, agents, period, cfg)
+    measures = ln.agent_loan_measures(src.loans, period, cfg)
+    cohorts = ln.agent_cohort_measures(src.loans, period, cfg)
     heads = act.team_headcount(src.activity, agents, period, cfg).select(
         F.col("team").alias("_team_key"), "headcount")
-    cohort = ln.pullthrough_cohort(src.loans, agents, period, "core", cfg)
-    cohort_other = ln.pullthrough_cohort(src.loans, agents, period, "other", cfg)
-    prorated = tg.prorated_targets(src.targets, period)
-    funded_grade = tg.tier_funded_month(mtd, prorated, cfg)
-    appraisal_month_grade = tg.tier_appraisal_month(mtd, prorated, cfg)
-    appraisal_week_grade = tg.tier_appraisal_week(weekly, prorated, cfg)
+
+    with_facts = spine.join(measures, "employee_code", "left")
+    has_core = F.coalesce(F.col("core_rows"), F.lit(0)) > 0
+    graded_input = with_facts.select(
+        "employee_code", "division", "appraisals_week",
+        F.when(has_core, F.col("funded_month")).alias("_funded_actual"),
+        F.when(has_core, F.col("appraisals_month")).alias("_appraisals_actual"),
+    )
+    grades = tg.grade_many(graded_input, tg.prorated_targets(src.targets, period), [
+        ("_funded_actual", "funded_target", "funded"),
+        ("_appraisals_actual", "appraisal_month_target", "appraisal_month"),
+        ("appraisals_week", "appraisal_week_target", "appraisal_week"),
+    ], cfg)
 
     joined = (
-        spine.join(phone, "employee_code", "left")
-        .join(outs, "employee_code", "left")
-        .join(pipeline, "employee_code", "left")
-        .join(mtd.select("employee_code", "appraisals_month", "funded_month"), "employee_code", "left")
-        .join(heads, label(spine["team"]) == heads["_team_key"], "left")
-        .join(cohort, "employee_code", "left")
-        .join(cohort_other, "employee_code", "left")
-        .join(funded_grade, "employee_code", "left")
-        .join(appraisal_month_grade, "employee_code", "left")
-        .join(appraisal_week_grade, "employee_code", "left")
+        with_facts.join(phone, "employee_code", "left")
+        .join(heads, label(with_facts["team"]) == heads["_team_key"], "left")
+        .join(cohorts, "employee_code", "left")
+        .join(grades, "employee_code", "left")
     )
     zero_hours = F.lit(0).cast(ph.HOURS_TYPE)
     return joined.select(

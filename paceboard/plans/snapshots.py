@@ -19,6 +19,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from paceboard.config import DEFAULT_CONFIG, DEFAULT_AS_OF
 from paceboard.functions.calendar import ReportPeriod, to_date
+from paceboard.plans.daily_scorecards import scorecards_for_dates
 from paceboard.plans.report import POINT_COLUMNS, SCORECARD_COLUMNS, scorecard_from
 from paceboard.sources.readers import Sources
 from paceboard.sources.sinks import replace_partitions
@@ -89,21 +90,22 @@ def date_range(start, end) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def backfill(spark: SparkSession, source_dir: str, start, end, location: str, cfg=DEFAULT_CONFIG) -> DataFrame:
+def backfill(spark: SparkSession, source_dir: str, start, end, location: str, cfg=DEFAULT_CONFIG,
+             dates_per_job: int = 31) -> DataFrame:
     """Store a scorecard for every date from start to end that is not stored yet.
 
-    Each date is its own committed job, so a stopped backfill keeps every
-    finished date and a restart computes only the missing ones. The inputs
-    are re-read per date; Catalyst folds each date's bounds into the scans.
+    Missing dates are computed together by the multi-date plan, in jobs of
+    at most ``dates_per_job`` dates; each job commits its dates' partitions
+    at once. A stopped backfill keeps every committed job, and a restart
+    computes only the dates still missing.
     """
     src = Sources(spark, source_dir)
     done = stored_dates(spark, location)
-    schema = None
-    for d in date_range(start, end):
-        if d not in done:
-            schema = write_snapshot(src, d, location, cfg)
-    if schema is None:
-        schema = snapshot_schema(scorecard_from(src, ReportPeriod.for_date(start, cfg), cfg))
+    missing = [d for d in date_range(start, end) if d not in done]
+    for i in range(0, len(missing), dates_per_job):
+        chunk = missing[i:i + dates_per_job]
+        replace_partitions(scorecards_for_dates(src, chunk, cfg), location, "as_of")
+    schema = snapshot_schema(scorecard_from(src, ReportPeriod.for_date(start, cfg), cfg))
     first, last = to_date(start), to_date(end)
     return read_snapshots(spark, location, schema).where(F.col("as_of").between(F.lit(first), F.lit(last)))
 

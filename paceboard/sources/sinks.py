@@ -25,10 +25,12 @@ def replace_partitions(df: DataFrame, path: str, partition_column: str) -> None:
 
     Dynamic partition overwrite stages all files of the job and swaps each
     partition folder in at job commit, so a job that stops before its commit
-    leaves the previous partitions as they were.
+    leaves the previous partitions as they were. Rows are first clustered by
+    the partition column so each partition gets few files.
     """
     (
-        df.write.mode("overwrite")
+        df.repartition(partition_column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)
         .parquet(path)
