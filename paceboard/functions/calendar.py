@@ -140,3 +140,21 @@ def micros_between(start: str, end: str) -> Column:
 def monday_of(c: Column) -> Column:
     """The Monday on or before a date (or the date of a timestamp)."""
     return F.date_trunc("week", c.cast("date")).cast("date")
+
+
+def as_utc_instant(c: Column) -> Column:
+    """A zone-less timestamp as the instant with the same wall clock in UTC.
+
+    Structured Streaming's watermarks and time windows need instants; reading
+    the wall clock as UTC keeps day windows on calendar days whatever the
+    session time zone.
+    """
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast(TimestampNTZType())
+    micros = F.timestamp_diff("MICROSECOND", epoch, c)
+    return F.timestamp_micros(micros)
+
+
+def from_utc_instant(c: Column) -> Column:
+    """The inverse of ``as_utc_instant``: the instant's UTC wall clock as a zone-less timestamp."""
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast(TimestampNTZType())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)
