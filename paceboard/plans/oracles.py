@@ -36,6 +36,8 @@ def _expand(body: str) -> str:
         "__PHONE_DAILY__": lambda: _file("phone_daily"),
         "__TALK_IDLE_PIVOT__": lambda: _file("talk_idle_pivot"),
         "__WEEKLY__": lambda: _file("weekly_lead_activity"),
+        "__WEEKLY_HISTORY__": lambda: _file("weekly_agent_history"),
+        "__SCORECARD__": lambda: _expand(_file("agent_scorecard")),
         "__OPT_OUTS__": lambda: _file("opt_outs"),
         "__OPEN_LOANS__": lambda: _file("open_loans"),
         "__MTD__": lambda: _file("mtd_production"),

@@ -116,3 +116,27 @@ def scorecard_week_over_week_job(spark, source_dir, as_of=DEFAULT_AS_OF, exclude
     current = _card(spark, source_dir, d, excluded_codes)
     previous = _card(spark, source_dir, d - dt.timedelta(days=7), excluded_codes)
     return week_over_week(current, previous)
+
+
+def agent_leaderboard_topk(mtd: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` agents per division by month-to-date core fundings.
+
+    ``row_number() <= k`` over a division is planned as a group limit that
+    keeps at most k rows per division on each side of the shuffle, so a large
+    division never lands whole in one task.
+    """
+    from pyspark.sql import Window
+
+    order = Window.partitionBy("division").orderBy(
+        F.col("funded_month").desc(), F.col("appraisals_month").desc(), F.col("employee_code").asc())
+    return (
+        mtd.withColumn("division", label("division"))
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("division", "rank", "employee_code", "agent_name", "funded_month", "appraisals_month")
+    )
+
+
+def agent_leaderboard_topk_job(spark, source_dir, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return agent_leaderboard_topk(ln.mtd_production(src.loans, agents_of(src.roster), ReportPeriod.for_date(as_of)), k)
