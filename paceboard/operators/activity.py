@@ -10,7 +10,7 @@ Lead rules, with names and channels compared ignoring case and trailing spaces:
 * credit pulls, pitches and appraisals ('appraisal order' plus
   'initial scrub cleared') count on any channel.
 
-Every row counts, repeats included, as the report does.
+Every row counts, repeats included.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Production, cohort, pipeline and opt-out measures from the loan extract.
 
-The report counts loan *rows* as the extract holds them: repeats and older
+The scorecard counts loan *rows* as the extract holds them: repeats and older
 versions of a loan all count. Facts are aggregated per agent key before they
 meet the roster, so the join works on one row per agent however many loans
 there are, and the hot agent with a large share of all loans is combined
@@ -92,12 +92,12 @@ def mtd_production_other(loans: DataFrame, agents: DataFrame, period: ReportPeri
 
 def pullthrough_cohort(loans: DataFrame, agents: DataFrame, period: ReportPeriod,
                        kind: str = "core", cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Pre-process cohort and its fundings per Plus-division agent, as the report counts them.
+    """Pre-process cohort and its fundings per Plus-division agent, as the scorecard counts them.
 
-    The report self-joins loans on agent and loan number, so a loan number with
-    k rows, f of them funded and m of them in the cohort adds m*k to the cohort
-    and m*f to the fundings; a row with no loan number adds 1 and 0. Instead of
-    the self-join this aggregates per (agent, loan number) and multiplies, and
+    The rule is that of a self-join of loans on agent and loan number: a loan
+    number with k rows, f of them funded and m of them in the cohort adds m*k
+    to the cohort and m*f to the fundings; a row with no loan number adds 1
+    and 0. Instead of a self-join this aggregates per (agent, loan number) and multiplies, and
     only loan numbers with a cohort row are looked up again (a semi-join), so
     the full extract is never shuffled.
     """
@@ -141,7 +141,7 @@ def open_core_rows(loans: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> Data
 
 
 def open_loans(loans: DataFrame, agents: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Open core loans per agent, counted by distinct application time as the report does."""
+    """Open core loans per agent, counted by distinct application time."""
     counts = (
         open_core_rows(loans, cfg)
         .groupBy(key_form("employee_code").alias("employee_code"))

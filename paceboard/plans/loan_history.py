@@ -1,6 +1,6 @@
 """Loan-history analytics over the current state of every loan.
 
-Unlike the report, which counts extract rows as they stand, these jobs first
+Unlike the scorecard, which counts extract rows as they stand, these jobs first
 reduce the extract to one row per loan number (the latest version), so each
 loan counts once.
 """

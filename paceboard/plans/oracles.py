@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the jobs return for their default parameters.
 
 Each ``sql/<name>.sql`` file is written in the plain form (join, then
-aggregate; the report's real self-join), independent of the Spark rewrites,
+aggregate; a real self-join for the cohorts), independent of the Spark rewrites,
 and reads the raw tables as views named after them. Files may use the
 conformed ``agents`` and ``loans_current`` relations and a few
 ``__PART__`` placeholders for other parts of the report; ``oracle_queries``

@@ -1,5 +1,5 @@
 -- Pre-process cohort (2025-11-23 to 2025-12-23 00:00) and its fundings, counted through the
--- self-join on agent and loan number as the report does; as of 2026-01-22.
+-- self-join on agent and loan number; as of 2026-01-22.
 WITH b AS (
   SELECT upper(rtrim(employee_code)) AS k, loan_id FROM loans
   WHERE (lower(program) LIKE '%yr co%' OR lower(program) LIKE '%yr rt%')

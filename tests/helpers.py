@@ -1,4 +1,5 @@
 """Builders of small input frames with the declared schemas."""
+# All names, codes and values built here are made up for the tests.
 
 import datetime as dt
 
