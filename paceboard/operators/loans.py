@@ -248,7 +248,13 @@ def agent_loan_measures(loans: DataFrame, period: ReportPeriod, cfg: ReportConfi
 def agent_cohort_measures(loans: DataFrame, period: ReportPeriod, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Core and other pre-process cohorts per code in one pass (see ``pullthrough_cohort``).
 
-    The four counts are null for a code without a qualifying row of that kind.
+    The cohort rows (a pushed-down window on pre_process_ts) are aggregated
+    per (code, loan number) once, then left-joined to all rows of the extract
+    on (code, loan number) to count k and f; a cohort row without a loan
+    number matches nothing and so adds m and 0. The cohort side is small, so
+    Spark can broadcast it or build a runtime filter that prunes the extract
+    before its shuffle. The four counts are null for a code without a
+    qualifying row of that kind.
     """
     keyed = loans.select(
         key_form("employee_code").alias("employee_code"), "loan_id", "program", "pre_process_ts", "funded_ts")
@@ -259,14 +265,13 @@ def agent_cohort_measures(loans: DataFrame, period: ReportPeriod, cfg: ReportCon
         .groupBy("employee_code", "loan_id")
         .agg(F.count_if(core).alias("m_core"), F.count_if(other).alias("m_other"))
     )
-    numbered = cohort.where(F.col("loan_id").isNotNull()).select("employee_code", "loan_id")
-    all_rows = (
-        keyed.where(F.col("loan_id").isNotNull())
-        .join(numbered, ["employee_code", "loan_id"], "left_semi")
-        .groupBy("employee_code", "loan_id")
-        .agg(F.count(F.lit(1)).alias("k"), F.count("funded_ts").alias("f"))
-    )
-    per_loan = cohort.join(all_rows, ["employee_code", "loan_id"], "left")
+    rows = keyed.where(F.col("loan_id").isNotNull()).select(
+        F.col("employee_code").alias("_code"), F.col("loan_id").alias("_loan"), "funded_ts")
+    matched = cohort.join(
+        rows, (cohort["employee_code"] == rows["_code"]) & (cohort["loan_id"] == rows["_loan"]), "left")
+    per_loan = matched.groupBy("employee_code", "loan_id").agg(
+        F.max("m_core").alias("m_core"), F.max("m_other").alias("m_other"),
+        F.count("_loan").alias("k"), F.count("funded_ts").alias("f"))
     no_id = F.col("loan_id").isNull()
 
     def sums(m):

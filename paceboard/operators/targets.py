@@ -38,7 +38,7 @@ def prorated_targets(targets: DataFrame, period: ReportPeriod) -> DataFrame:
     )
 
 
-def _points(tier_key, actual, target, cfg: ReportConfig):
+def tier_points(tier_key, actual, target, cfg: ReportConfig = DEFAULT_CONFIG):
     reached = actual >= target
     return (
         F.when((tier_key == cfg.goal_tier) & reached, F.lit(cfg.goal_points))
@@ -48,7 +48,7 @@ def _points(tier_key, actual, target, cfg: ReportConfig):
     )
 
 
-def _best(points, target, tier):
+def best_tier(points, target, tier):
     """Aggregate picking the most points, then the larger target, then the first tier spelling.
 
     ``min`` over (-points, -target, tier) orders exactly that way; pairs with
@@ -79,7 +79,7 @@ def grade_many(metrics: DataFrame, prorated: DataFrame, specs, cfg: ReportConfig
     agents = metrics.select("employee_code", label("division").alias("_division"), *[a for a, _, _ in specs])
     pairs = agents.join(F.broadcast(tiers), "_division", "inner")
     best = pairs.groupBy("employee_code").agg(*[
-        _best(_points(F.col("_tier_key"), F.col(a), F.col(t), cfg), F.col(t), F.col("_tier")).alias(f"_{p}")
+        best_tier(tier_points(F.col("_tier_key"), F.col(a), F.col(t), cfg), F.col(t), F.col("_tier")).alias(f"_{p}")
         for a, t, p in specs])
     out = [F.col("employee_code")]
     for a, t, p in specs:

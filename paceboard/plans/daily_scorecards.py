@@ -33,7 +33,7 @@ from paceboard.operators import activity as act
 from paceboard.operators import loans as ln
 from paceboard.operators import phone as ph
 from paceboard.operators.roster import agents_of
-from paceboard.operators.targets import _best, _points
+from paceboard.operators.targets import best_tier, tier_points
 from paceboard.plans.report import SCORECARD_COLUMNS, ZERO_FILLED
 from paceboard.sources.readers import Sources
 
@@ -259,7 +259,7 @@ def _grade_dates(base: DataFrame, targets: DataFrame, cfg: ReportConfig) -> Data
         ("appraisals_week", F.col("appraisal_week") * wf, "appraisal_week"),
     ]
     best = pairs.groupBy("employee_code", "as_of").agg(*[
-        _best(_points(F.col("_tier_key"), F.col(a), t, cfg), t, F.col("_tier")).alias(f"_{p}")
+        best_tier(tier_points(F.col("_tier_key"), F.col(a), t, cfg), t, F.col("_tier")).alias(f"_{p}")
         for a, t, p in specs])
     out = [F.col("employee_code"), F.col("as_of")]
     for _, _, p in specs:

@@ -33,6 +33,8 @@ SCORECARD_COLUMNS = [
 ]
 ZERO_FILLED = ["outbounds", "opt_outs", "open_loans", "appraisals_month", "funded_month", "headcount"]
 POINT_COLUMNS = ["funded_points", "appraisal_month_points", "appraisal_week_points"]
+GRADE_COLUMNS = [f"{m}_{part}" for m in ("funded", "appraisal_month", "appraisal_week")
+                 for part in ("target", "points", "tier")]
 
 
 def _zero(c: str):
@@ -44,8 +46,8 @@ def scorecard_from(src: Sources, period: ReportPeriod, cfg: ReportConfig = DEFAU
 
     Facts are reduced to one row per code before they meet the spine: one
     aggregation over the loans serves month production, pipeline and
-    opt-outs; one pass serves both cohorts; one aggregation grades all
-    three metrics. Every right side of the final left joins is at agent (or
+    opt-outs; one pass serves both cohorts; and the final per-agent
+    aggregation grades all three metrics, so no fact is scanned twice. Every right side of the final left joins is at agent (or
     team) grain, so the joins never multiply spine rows and Spark can
     broadcast them under its size threshold. The conformed roster is small
     next to the facts and feeds four branches, so it is cached once.
@@ -67,29 +69,40 @@ def scorecard_from(src: Sources, period: ReportPeriod, cfg: ReportConfig = DEFAU
     heads = act.team_headcount(src.activity, agents, period, cfg).select(
         F.col("team").alias("_team_key"), "headcount")
 
-    with_facts = spine.join(measures, "employee_code", "left")
-    has_core = F.coalesce(F.col("core_rows"), F.lit(0)) > 0
-    graded_input = with_facts.select(
-        "employee_code", "division", "appraisals_week",
-        F.when(has_core, F.col("funded_month")).alias("_funded_actual"),
-        F.when(has_core, F.col("appraisals_month")).alias("_appraisals_actual"),
-    )
-    grades = tg.grade_many(graded_input, tg.prorated_targets(src.targets, period), [
-        ("_funded_actual", "funded_target", "funded"),
-        ("_appraisals_actual", "appraisal_month_target", "appraisal_month"),
-        ("appraisals_week", "appraisal_week_target", "appraisal_week"),
-    ], cfg)
-
-    joined = (
-        with_facts.join(phone, "employee_code", "left")
-        .join(heads, label(with_facts["team"]) == heads["_team_key"], "left")
+    with_facts = (
+        spine.join(measures, "employee_code", "left")
+        .join(phone, "employee_code", "left")
+        .join(heads, label(spine["team"]) == heads["_team_key"], "left")
         .join(cohorts, "employee_code", "left")
-        .join(grades, "employee_code", "left")
+    )
+    # Grade in the same pass: each agent row meets its division's (broadcast)
+    # tiers, and one aggregation per agent keeps the best tier of each metric.
+    tiers = F.broadcast(tg.prorated_targets(src.targets, period).select(
+        label("division").alias("_division"), F.col("tier").alias("_tier"), label("tier").alias("_tier_key"),
+        "funded_target", "appraisal_month_target", "appraisal_week_target"))
+    has_core = F.coalesce(F.col("core_rows"), F.lit(0)) > 0
+    pairs = with_facts.join(tiers, label(with_facts["division"]) == tiers["_division"], "left")
+    specs = [
+        (F.when(has_core, F.col("funded_month")), "funded_target", "funded"),
+        (F.when(has_core, F.col("appraisals_month")), "appraisal_month_target", "appraisal_month"),
+        (F.col("appraisals_week"), "appraisal_week_target", "appraisal_week"),
+    ]
+    carried = [c for c in SCORECARD_COLUMNS if c not in GRADE_COLUMNS and c != "employee_code"]
+    graded = pairs.groupBy("employee_code").agg(
+        *[F.any_value(c).alias(c) for c in carried],
+        *[tg.best_tier(tg.tier_points(F.col("_tier_key"), actual, F.col(t), cfg), F.col(t), F.col("_tier"))
+          .alias(f"_{p}") for actual, t, p in specs],
     )
     zero_hours = F.lit(0).cast(ph.HOURS_TYPE)
-    return joined.select(
+    grade_cols = {}
+    for _, _, p in specs:
+        grade_cols[f"{p}_target"] = (-F.col(f"_{p}.neg_target")).alias(f"{p}_target")
+        grade_cols[f"{p}_points"] = (-F.col(f"_{p}.neg_points")).alias(f"{p}_points")
+        grade_cols[f"{p}_tier"] = F.col(f"_{p}.tier").alias(f"{p}_tier")
+    return graded.select(
         *[
-            _zero(c) if c in ZERO_FILLED
+            grade_cols[c] if c in grade_cols
+            else _zero(c) if c in ZERO_FILLED
             else F.coalesce(F.col("talk_hours"), zero_hours).alias("talk_hours") if c == "talk_hours"
             else F.col(c)
             for c in SCORECARD_COLUMNS
