@@ -34,7 +34,7 @@ from paceboard.operators import loans as ln
 from paceboard.operators import phone as ph
 from paceboard.operators.roster import agents_of
 from paceboard.operators.targets import best_tier, tier_points
-from paceboard.plans.report import SCORECARD_COLUMNS, ZERO_FILLED
+from paceboard.plans.report import GRADE_COLUMNS, SCORECARD_COLUMNS, ZERO_FILLED
 from paceboard.sources.readers import Sources
 
 DAY_MAP_SCHEMA = "day date, as_of date, midnight_only boolean"
@@ -215,24 +215,13 @@ def scorecards_for_dates(src: Sources, dates, cfg: ReportConfig = DEFAULT_CONFIG
         F.coalesce(pick("appraisals"), F.lit(0).cast("bigint")).alias("appraisals_month"),
         has_core.alias("_has_core"),
     )
-    grades = _grade_dates(base, src.targets, cfg)
     joined = (
         base.join(phone, ["employee_code", "as_of"], "left")
         .join(outs, ["employee_code", "as_of"], "left")
         .join(heads, (label(base["team"]) == heads["_team_key"]) & (base["as_of"] == heads["_heads_as_of"]), "left")
         .join(cohorts, ["employee_code", "as_of"], "left")
-        .join(grades, ["employee_code", "as_of"], "left")
-    )
-    zero_hours = F.lit(0).cast(ph.HOURS_TYPE)
-    return joined.select(
-        "as_of",
-        *[
-            F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in ZERO_FILLED
-            else F.coalesce(F.col("talk_hours"), zero_hours).alias("talk_hours") if c == "talk_hours"
-            else F.col(c)
-            for c in SCORECARD_COLUMNS
-        ],
     )
+    return _graded(joined, src.targets, cfg)
 
 
 def _exit_day_and_midnight():
@@ -241,29 +230,42 @@ def _exit_day_and_midnight():
     return day.alias("_day"), (exit_col == day.cast("timestamp_ntz")).alias("_midnight")
 
 
-def _grade_dates(base: DataFrame, targets: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Best tier per (agent, as_of) for the three metrics, targets prorated by each row's as_of."""
+def _graded(joined: DataFrame, targets: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Grade each (agent, as_of) row in the final per-row aggregation.
+
+    Each row meets its division's broadcast tiers; targets are prorated from
+    the row's own as_of, and one aggregation keeps every measure and the best
+    tier of each metric.
+    """
     tiers = F.broadcast(targets.select(
         label("division").alias("_division"), F.col("tier").alias("_tier"), label("tier").alias("_tier_key"),
-        "funded_month", "appraisal_month", "appraisal_week").withColumnRenamed("funded_month", "_t_funded"))
-    metrics = base.select(
-        "employee_code", "as_of", label("division").alias("_division"),
-        F.when(F.col("_has_core"), F.col("funded_month")).alias("_funded_actual"),
-        F.when(F.col("_has_core"), F.col("appraisals_month")).alias("_appraisals_actual"),
-        "appraisals_week")
-    pairs = metrics.join(tiers, "_division", "inner")
+        F.col("funded_month").alias("_t_funded"), F.col("appraisal_month").alias("_t_appraisal_month"),
+        F.col("appraisal_week").alias("_t_appraisal_week")))
+    pairs = joined.join(tiers, label(joined["division"]) == tiers["_division"], "left")
     mf, wf = month_fraction_expr(F.col("as_of")), week_fraction_expr(F.col("as_of"))
     specs = [
-        ("_funded_actual", F.col("_t_funded") * mf, "funded"),
-        ("_appraisals_actual", F.col("appraisal_month") * mf, "appraisal_month"),
-        ("appraisals_week", F.col("appraisal_week") * wf, "appraisal_week"),
+        (F.when(F.col("_has_core"), F.col("funded_month")), F.col("_t_funded") * mf, "funded"),
+        (F.when(F.col("_has_core"), F.col("appraisals_month")), F.col("_t_appraisal_month") * mf, "appraisal_month"),
+        (F.col("appraisals_week"), F.col("_t_appraisal_week") * wf, "appraisal_week"),
     ]
-    best = pairs.groupBy("employee_code", "as_of").agg(*[
-        best_tier(tier_points(F.col("_tier_key"), F.col(a), t, cfg), t, F.col("_tier")).alias(f"_{p}")
-        for a, t, p in specs])
-    out = [F.col("employee_code"), F.col("as_of")]
+    carried = [c for c in SCORECARD_COLUMNS if c not in GRADE_COLUMNS and c != "employee_code"]
+    graded = pairs.groupBy("employee_code", "as_of").agg(
+        *[F.any_value(c).alias(c) for c in carried],
+        *[best_tier(tier_points(F.col("_tier_key"), actual, target, cfg), target, F.col("_tier")).alias(f"_{p}")
+          for actual, target, p in specs])
+    zero_hours = F.lit(0).cast(ph.HOURS_TYPE)
+    grade_cols = {}
     for _, _, p in specs:
-        out += [(-F.col(f"_{p}.neg_target")).alias(f"{p}_target"),
-                (-F.col(f"_{p}.neg_points")).alias(f"{p}_points"),
-                F.col(f"_{p}.tier").alias(f"{p}_tier")]
-    return best.select(*out)
+        grade_cols[f"{p}_target"] = (-F.col(f"_{p}.neg_target")).alias(f"{p}_target")
+        grade_cols[f"{p}_points"] = (-F.col(f"_{p}.neg_points")).alias(f"{p}_points")
+        grade_cols[f"{p}_tier"] = F.col(f"_{p}.tier").alias(f"{p}_tier")
+    return graded.select(
+        "as_of",
+        *[
+            grade_cols[c] if c in grade_cols
+            else F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) if c in ZERO_FILLED
+            else F.coalesce(F.col("talk_hours"), zero_hours).alias("talk_hours") if c == "talk_hours"
+            else F.col(c)
+            for c in SCORECARD_COLUMNS
+        ],
+    )

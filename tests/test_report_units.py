@@ -188,3 +188,45 @@ def test_targets_validation_first_problem(spark):
     assert ("X", "Stretch", "unknown tier") in got and ("X", "Minimum", "missing target") in got
     assert ("Refi Plus East", "goal ", "duplicate tier") in got and ("Refi Plus East", "Goal", "duplicate tier") in got
     assert ("Refi Plus East", "Minimum", None) in got
+
+
+def _sources(spark, scratch, **tables):
+    """Write small tables as Parquet files and return a source handle."""
+    import os
+
+    from paceboard.sources.readers import Sources
+
+    builders = dict(roster=roster, loans=loans, activity=activity, phone_snapshots=snapshots, talk_daily=talk,
+                    targets=targets)
+    for name, rows in tables.items():
+        builders[name](spark, rows).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    return Sources(spark, scratch)
+
+
+def test_scorecard_sums_phone_names_and_applies_exclusions(spark, scratch):
+    from paceboard.plans.report import scorecard_from
+    from paceboard.config import DEFAULT_CONFIG
+
+    day = d("2024-01-23")
+    src = _sources(
+        spark, scratch,
+        roster=[dict(employee_code="E1", extension=501, team="Pod 1"),
+                dict(employee_code="E2", extension=502, team="Pod 1"),
+                dict(employee_code="E3", extension=503, division="Refi Plus AVP"),
+                dict(employee_code="E4", extension=504)],
+        loans=[dict(loan_id=1, employee_code="E1", program=CORE, funded_ts=ts("2024-01-10 00:00:00"))],
+        activity=[dict(employee_code="E1", activity_date=day, event_name="pitch")],
+        phone_snapshots=[dict(extension=501, agent_name="Ann Lee", call_date=day, outbound_count=5),
+                         dict(extension=501, agent_name="LEE, Ann", call_date=day, outbound_count=7)],
+        talk_daily=[dict(extension=501, call_date=day, talk_seconds=3600)],
+        targets=PRORATE,
+    )
+    cfg = DEFAULT_CONFIG.with_excluded_codes(["e2 "])
+    rows = {r.employee_code: r for r in scorecard_from(src, P, cfg).collect()}
+    assert set(rows) == {"E1", "E4"}
+    e1 = rows["E1"]
+    assert (e1.outbounds, e1.talk_hours, e1.pitches, e1.funded_month) == (12, Decimal("2.0"), 1, 1)
+    assert (e1.funded_points, e1.funded_tier) == (-1, "Minimum")
+    e4 = rows["E4"]
+    assert (e4.outbounds, e4.funded_month, e4.funded_points, e4.preip_cohort) == (0, 0, None, None)
+    assert e4.appraisal_week_points == -1
