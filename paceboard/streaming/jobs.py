@@ -32,13 +32,15 @@ def _store(spark, source_dir, location, name):
 def distinct_events(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     """Drop re-delivered copies of an event (same event_id and values).
 
-    The state keeps each id for ``delay`` past its arrival time, on the
-    watermark of recorded_ts, so it stays bounded however long the log runs.
+    Copies share their arrival time, so the dedup key is (event_id, arrival
+    time); with the watermark on arrival time, each key leaves the state
+    ``delay`` after it arrived, so the state stays bounded however long the
+    log runs.
     """
     return (
         events.withColumn("_arrival", as_utc_instant(F.col("recorded_ts")))
         .withWatermark("_arrival", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
+        .dropDuplicates(["event_id", "_arrival"])
         .drop("_arrival")
     )
 
