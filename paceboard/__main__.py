@@ -12,11 +12,11 @@ import inspect
 from pyspark.sql import SparkSession
 
 from paceboard.plans import (
-    activity_history, conform, forecast, loan_history, phone_history, quality, report, scorecard_views, snapshots,
+    activity_history, conform, daily_scorecards, forecast, loan_history, phone_history, quality, report, scorecard_views, snapshots,
 )
 from paceboard.streaming import jobs as streams
 
-MODULES = [report, conform, forecast, loan_history, activity_history, phone_history, quality, scorecard_views,
+MODULES = [report, conform, daily_scorecards, forecast, loan_history, activity_history, phone_history, quality, scorecard_views,
            snapshots, streams]
 
 

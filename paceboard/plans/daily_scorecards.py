@@ -269,3 +269,17 @@ def _graded(joined: DataFrame, targets: DataFrame, cfg: ReportConfig) -> DataFra
             for c in SCORECARD_COLUMNS
         ],
     )
+
+
+RANGE_START = "2026-01-01"
+RANGE_END = "2026-01-31"
+
+
+def scorecard_range_job(spark: SparkSession, source_dir: str, start=RANGE_START, end=RANGE_END,
+                        excluded_codes=()) -> DataFrame:
+    """Scorecards for every as-of date from start to end, computed in one plan and not stored."""
+    first = ReportPeriod.for_date(start).as_of
+    last = ReportPeriod.for_date(end).as_of
+    dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    cfg = DEFAULT_CONFIG.with_excluded_codes(excluded_codes)
+    return scorecards_for_dates(Sources(spark, source_dir), dates, cfg)

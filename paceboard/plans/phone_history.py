@@ -93,3 +93,30 @@ def talk_source_reconciliation_job(spark, source_dir) -> DataFrame:
 def phone_extension_conflicts_job(spark, source_dir) -> DataFrame:
     src = Sources(spark, source_dir)
     return phone_extension_conflicts(agents_of(src.roster), src.phone_snapshots)
+
+
+PHONE_STATES = ["talk", "idle", "wrap", "hold"]
+
+
+def phone_state_daily(states: DataFrame) -> DataFrame:
+    """Seconds in each phone state per extension and day, with each state's share of the total.
+
+    States are matched in lower case without surrounding spaces; rows with a
+    null or unknown state or null seconds add nothing. A share is null when
+    the day's total over the four states is 0 or less.
+    """
+    from paceboard.functions.keys import trimmed_label
+
+    state = trimmed_label("state")
+    daily = states.groupBy("extension", "call_date").agg(*[
+        F.coalesce(F.sum(F.when(state == s, F.col("seconds"))), F.lit(0).cast("bigint")).alias(f"{s}_seconds")
+        for s in PHONE_STATES])
+    total = sum(F.col(f"{s}_seconds") for s in PHONE_STATES)
+    return daily.select(
+        "extension", "call_date", *[f"{s}_seconds" for s in PHONE_STATES],
+        *[F.when(total > 0, F.col(f"{s}_seconds").cast("double") / total.cast("double")).alias(f"{s}_share")
+          for s in PHONE_STATES])
+
+
+def phone_state_daily_job(spark, source_dir) -> DataFrame:
+    return phone_state_daily(Sources(spark, source_dir).agent_states)

@@ -67,3 +67,16 @@ def test_grade_changes_null_and_number_differ(spark):
         (dt.date(2026, 1, 3), "E1", "funded", 1, 2),
         (dt.date(2026, 1, 3), "E2", "appraisal_week", None, -1),
     ]
+
+
+def test_scorecard_range_covers_each_date_once(spark, data_root):
+    from paceboard.plans.daily_scorecards import scorecard_range_job
+
+    folder = os.path.join(data_root, "sf0.001")
+    card = scorecard_range_job(spark, folder, "2026-01-20", "2026-01-23")
+    rows = card.collect()
+    assert card.columns == ["as_of"] + SCORECARD_COLUMNS
+    keys = [(r.as_of, r.employee_code) for r in rows]
+    assert len(keys) == len(set(keys))
+    single = scorecard_from(Sources(spark, folder), ReportPeriod.for_date("2026-01-23"))
+    assert _rows(card.where(F.col("as_of") == dt.date(2026, 1, 23)), SCORECARD_COLUMNS) == _rows(single, SCORECARD_COLUMNS)
