@@ -102,40 +102,65 @@ def lead_response_time(activity: DataFrame, cfg=DEFAULT_CONFIG, response_days: i
     """How quickly each code follows a lead with a credit pull, per code and week.
 
     The response of a lead is the earliest credit pull of the same code at or
-    after it and less than ``response_days`` later. Rows are split into blocks
-    of ``response_days`` by event time; every credit pull is also copied into
-    the block before its own, so each lead finds all its candidates in its own
-    block. A window over (code, block) then looks ahead to the first pull,
-    which keeps a busy agent's history from landing in one task.
+    after it and less than ``response_days`` later. Everything is keyed by
+    (code, day), so a busy agent's history spreads over all of its days:
+
+    * a pull later on the lead's own day is found by a window over that day's
+      leads and pulls;
+    * a pull on a later day is the first pull of one of the next
+      ``response_days`` days: each distinct lead time is joined to the
+      per-day first pulls of those days (an equi-join on code and day), and
+      the earliest one still inside the response window wins.
+
+    Repeated leads are counted once per copy.
     """
     name = label("event_name")
-    code = key_form("employee_code")
     base = activity.where(F.col("employee_code").isNotNull()).select(
-        code.alias("employee_code"), "event_ts", name.alias("_name"))
-    leads = base.where(F.col("_name").isin(cfg.web_lead_event, cfg.router_call_event)).select(
-        "employee_code", "event_ts", F.lit(0).alias("_kind"))
-    pulls = base.where(F.col("_name") == cfg.credit_pull_event).select("employee_code", "event_ts")
-    epoch_days = F.datediff(F.col("event_ts").cast("date"), F.lit(dt.date(1970, 1, 1)))
-    block = F.floor(epoch_days / response_days)
-    leads = leads.withColumn("_block", block)
-    pulls_own = pulls.withColumn("_block", block)
-    pulls_prev = pulls.withColumn("_block", block - 1)
-    pull_rows = pulls_own.unionByName(pulls_prev).select("employee_code", "event_ts", F.lit(1).alias("_kind"), "_block")
-    rows = leads.unionByName(pull_rows)
-    ahead = Window.partitionBy("employee_code", "_block").orderBy("event_ts", "_kind").rowsBetween(
+        key_form("employee_code").alias("employee_code"), "event_ts", name.alias("_name"),
+        F.col("event_ts").cast("date").alias("_day"))
+    leads = (
+        base.where(F.col("_name").isin(cfg.web_lead_event, cfg.router_call_event))
+        .groupBy("employee_code", "_day", "event_ts").agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    pulls = base.where(F.col("_name") == cfg.credit_pull_event).select("employee_code", "_day", "event_ts")
+
+    # Same day: look ahead from each lead to the next pull of its day.
+    rows = leads.select("employee_code", "_day", "event_ts", "_copies", F.lit(0).alias("_kind")).unionByName(
+        pulls.select("employee_code", "_day", "event_ts", F.lit(None).cast("bigint").alias("_copies"),
+                     F.lit(1).alias("_kind")))
+    ahead = Window.partitionBy("employee_code", "_day").orderBy("event_ts", "_kind").rowsBetween(
         Window.currentRow, Window.unboundedFollowing)
-    first_pull = F.min(F.when(F.col("_kind") == 1, F.col("event_ts"))).over(ahead)
-    answered = (
-        rows.withColumn("_pull_ts", first_pull)
+    same_day = (
+        rows.withColumn("_same_day", F.min(F.when(F.col("_kind") == 1, F.col("event_ts"))).over(ahead))
         .where(F.col("_kind") == 0)
-        .withColumn("_pull_ts", F.when(
-            F.col("_pull_ts") < F.col("event_ts") + F.expr(f"INTERVAL {response_days} DAYS"), F.col("_pull_ts")))
+        .select("employee_code", "_day", "event_ts", "_copies", "_same_day")
+    )
+
+    # Later days: the first pull of each of the next response_days days.
+    first_pull = pulls.groupBy("employee_code", F.col("_day").alias("_pull_day")).agg(
+        F.min("event_ts").alias("_first_pull"))
+    horizon = F.col("event_ts") + F.expr(f"INTERVAL {int(response_days)} DAYS")
+    later = (
+        leads.select("employee_code", "_day", "event_ts",
+                     F.explode(F.sequence(F.lit(1), F.lit(int(response_days)))).alias("_offset"))
+        .withColumn("_pull_day", F.date_add(F.col("_day"), F.col("_offset")))
+        .join(first_pull, ["employee_code", "_pull_day"], "inner")
+        .where(F.col("_first_pull") < horizon)
+        .groupBy("employee_code", "_day", "event_ts").agg(F.min("_first_pull").alias("_later"))
+    )
+    answered = (
+        same_day.join(later, ["employee_code", "_day", "event_ts"], "left")
+        .withColumn("_pull_ts", F.coalesce(F.col("_same_day"), F.col("_later")))
         .withColumn("week_start", monday_of(F.col("event_ts")))
         .withColumn("_minutes", micros_between("event_ts", "_pull_ts").cast("double") / 6e7)
     )
     counts = answered.groupBy("employee_code", "week_start").agg(
-        F.count(F.lit(1)).alias("leads"), F.count("_pull_ts").alias("answered"))
-    median = exact_median(answered, ["employee_code", "week_start"], "_minutes", 60.0, "median_minutes")
+        F.sum("_copies").alias("leads"),
+        F.sum(F.when(F.col("_pull_ts").isNotNull(), F.col("_copies")).otherwise(F.lit(0))).alias("answered"))
+    per_copy = answered.where(F.col("_pull_ts").isNotNull()).select(
+        "employee_code", "week_start", "_minutes",
+        F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+    median = exact_median(per_copy, ["employee_code", "week_start"], "_minutes", 60.0, "median_minutes")
     return null_safe_join(counts, median, ["employee_code", "week_start"], "left").select(
         "employee_code", "week_start", "leads", "answered", "median_minutes")
 
