@@ -186,20 +186,29 @@ def current_state(loans: DataFrame) -> CurrentState:
     loan number are quarantined too. The result depends only on the set of
     rows, so any split into batches, any order and any replay give the same
     table.
+
+    Only aggregations are used: repeats collapse map-side in the distinct,
+    then versions are counted per (loan, updated_ts) and per loan, and
+    ``max_by`` picks the latest; a loan with many copies or versions never
+    has to be sorted in one task.
     """
     rows = loans.select(*LOAN_COLUMNS)
     numbered = rows.where(F.col("loan_id").isNotNull())
-    # One shuffle by loan number serves the distinct and both windows.
-    distinct = numbered.repartition("loan_id").dropDuplicates(LOAN_COLUMNS)
-    by_loan = Window.partitionBy("loan_id")
-    ranked = (
-        distinct.withColumn("versions", F.count(F.lit(1)).over(by_loan))
-        .withColumn("_latest", F.max("updated_ts").over(by_loan))
-        .where(F.col("updated_ts") == F.col("_latest"))
-        .withColumn("_at_latest", F.count(F.lit(1)).over(by_loan))
+    others = [c for c in LOAN_COLUMNS if c not in ("loan_id", "updated_ts")]
+    per_stamp = (
+        numbered.dropDuplicates(LOAN_COLUMNS)
+        .groupBy("loan_id", "updated_ts")
+        .agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*others)).alias("_row"))
+    )
+    per_loan = per_stamp.groupBy("loan_id").agg(
+        F.sum("_n").alias("versions"),
+        F.max_by(F.struct("_n", "_row", "updated_ts"), "updated_ts").alias("_latest"),
     )
-    current = ranked.where(F.col("_at_latest") == 1).select(*LOAN_COLUMNS, "versions")
-    conflicts = ranked.where(F.col("_at_latest") > 1).select("loan_id").distinct()
+    current = per_loan.where(F.col("_latest._n") == 1).select(
+        "loan_id", *[F.col(f"_latest._row.{c}").alias(c) for c in others],
+        F.col("_latest.updated_ts").alias("updated_ts"), "versions",
+    ).select(*LOAN_COLUMNS, "versions")
+    conflicts = per_loan.where(F.col("_latest._n") > 1).select("loan_id")
     quarantine = (
         numbered.join(conflicts, "loan_id", "left_semi")
         .withColumn("reason", F.lit("conflicting latest versions"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paceboard.config import DEFAULT_CONFIG, ReportConfig
@@ -33,11 +33,17 @@ class ConformedRoster(NamedTuple):
 
 def conform_roster(roster: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> ConformedRoster:
     keyed = roster.select(*ROSTER_COLUMNS).withColumn("_key", key_form("employee_code"))
-    # Partition once by the key form: the distinct and the window below both
-    # reuse this partitioning, so the roster is shuffled a single time.
-    distinct = keyed.repartition("_key").dropDuplicates(ROSTER_COLUMNS + ["_key"])
-    counted = distinct.withColumn("_variants", F.count(F.lit(1)).over(Window.partitionBy("_key")))
-    agents = counted.where(F.col("_variants") == 1).select(
+    # Repeats collapse map-side in the distinct; then one aggregation per key
+    # counts the differing variants, so copies of one row never pile up in a task.
+    others = [c for c in ROSTER_COLUMNS]
+    variants = (
+        keyed.dropDuplicates(ROSTER_COLUMNS + ["_key"])
+        .groupBy("_key")
+        .agg(F.count(F.lit(1)).alias("_variants"), F.first(F.struct(*others)).alias("_row"))
+    )
+    single = variants.where(F.col("_variants") == 1).select(
+        "_key", *[F.col(f"_row.{c}").alias(c) for c in others])
+    agents = single.select(
         F.col("_key").alias("employee_code"),
         "user_id", "first_name", "last_name", "division", "team", "extension",
         is_active("active_code", cfg).alias("active"),
@@ -45,7 +51,7 @@ def conform_roster(roster: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> Con
         in_plus_scope("division", cfg).alias("plus_scope"),
         in_refi_scope("division", cfg).alias("refi_scope"),
     )
-    conflicting = counted.where(F.col("_variants") > 1).select("_key").distinct()
+    conflicting = variants.where(F.col("_variants") > 1).select("_key")
     quarantine = (
         keyed.join(conflicting, "_key", "left_semi")
         .select(F.col("_key").alias("employee_key"), *ROSTER_COLUMNS,

@@ -166,15 +166,19 @@ def lead_response_time(activity: DataFrame, cfg=DEFAULT_CONFIG, response_days: i
 
 
 def orphan_activity(activity: DataFrame, agents: DataFrame) -> DataFrame:
-    """Activity codes matching no conformed agent (quarantined codes included)."""
+    """Activity codes matching no conformed agent (quarantined codes included).
+
+    Events are aggregated per code before the anti-join, which then runs at
+    code grain.
+    """
     known = agents.select("employee_code")
-    rows = activity.where(F.col("employee_code").isNotNull()).withColumn("employee_code", key_form("employee_code"))
-    return rows.join(known, "employee_code", "left_anti").groupBy("employee_code").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.min("event_ts").alias("first_event_ts"),
-        F.max("event_ts").alias("last_event_ts"),
-        F.count_distinct("user_id").alias("user_ids"),
+    per_code = (
+        activity.where(F.col("employee_code").isNotNull())
+        .groupBy(key_form("employee_code").alias("employee_code"))
+        .agg(F.count(F.lit(1)).alias("events"), F.min("event_ts").alias("first_event_ts"),
+             F.max("event_ts").alias("last_event_ts"), F.count_distinct("user_id").alias("user_ids"))
     )
+    return per_code.join(known, "employee_code", "left_anti")
 
 
 def approx_team_headcount(activity: DataFrame, agents: DataFrame, period: ReportPeriod,

@@ -107,15 +107,20 @@ def loan_duplicates(loans: DataFrame) -> DataFrame:
 
 
 def orphan_loans(loans: DataFrame, agents: DataFrame) -> DataFrame:
-    """Loan codes matching no conformed agent (quarantined codes count as orphans)."""
+    """Loan codes matching no conformed agent (quarantined codes count as orphans).
+
+    Loans are aggregated per code first, so the anti-join runs at code grain
+    and a code holding a large share of the loans never skews a join task.
+    """
     known = agents.select("employee_code")
-    rows = loans.where(F.col("employee_code").isNotNull()).withColumn("employee_code", key_form("employee_code"))
-    return rows.join(known, "employee_code", "left_anti").groupBy("employee_code").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("loan_id").alias("loans"),
-        F.min("application_ts").alias("first_application_ts"),
-        F.max("application_ts").alias("last_application_ts"),
+    per_code = (
+        loans.where(F.col("employee_code").isNotNull())
+        .groupBy(key_form("employee_code").alias("employee_code"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("loan_id").alias("loans"),
+             F.min("application_ts").alias("first_application_ts"),
+             F.max("application_ts").alias("last_application_ts"))
     )
+    return per_code.join(known, "employee_code", "left_anti")
 
 
 def target_coverage(agents: DataFrame, targets: DataFrame, cfg=DEFAULT_CONFIG) -> DataFrame:
