@@ -43,37 +43,62 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     )
 
 
+def _locate(counts: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Add ``_before`` (rows in earlier cells of the group) to per-cell counts ``_c``."""
+    running = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("_before", F.sum("_c").over(running) - F.col("_c"))
+
+
+def _match(rows: DataFrame, targets: DataFrame, on: list[str]) -> DataFrame:
+    """Rows whose ``on`` columns equal a target's (null keys match null keys)."""
+    renamed = targets.select(*[F.col(c).alias(f"_t_{c}") if c in on else F.col(c) for c in targets.columns])
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_t_{c}")) for c in on])
+    return rows.join(renamed, cond, "inner").drop(*[f"_t_{c}" for c in on])
+
+
 def exact_median(df: DataFrame, keys: list[str], value: str, bucket_width: float,
-                 alias: str = "median") -> DataFrame:
+                 alias: str = "median", refine: int = 4096) -> DataFrame:
     """Exact median of ``value`` per group of ``keys``: the middle value, or the
     mean of the two middle values. Null values are ignored; groups with no
     non-null value are absent.
+
+    Three aggregation passes narrow down each middle position: counts per
+    bucket of ``bucket_width``, then per sub-bucket of ``bucket_width /
+    refine`` inside the located bucket, then per exact value inside the
+    located sub-bucket. Each pass only sums counts (combined map-side), and
+    only the located cells' rows travel on, so no group's rows are sorted.
     """
-    rows = df.where(F.col(value).isNotNull()).select(
-        *keys, F.col(value).cast("double").alias("_v"),
-        F.floor(F.col(value).cast("double") / F.lit(float(bucket_width))).alias("_b"))
-    counts = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    located = (
-        counts.withColumn("_cum", F.sum("_c").over(running))
-        .withColumn("_n", F.sum("_c").over(whole))
-        .withColumn("_before", F.col("_cum") - F.col("_c"))
-        .withColumn("_lo", F.floor((F.col("_n") + 1) / 2).cast("bigint"))
-        .withColumn("_hi", (F.floor(F.col("_n") / 2) + 1).cast("bigint"))
-    )
-    in_bucket = lambda p: (F.col(p) > F.col("_before")) & (F.col(p) <= F.col("_cum"))
-    targets = located.where(in_bucket("_lo") | in_bucket("_hi")).select(
-        *[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_b").alias("_t_b"),
-        F.when(in_bucket("_lo"), F.col("_lo") - F.col("_before")).alias("_rank_lo"),
-        F.when(in_bucket("_hi"), F.col("_hi") - F.col("_before")).alias("_rank_hi"),
-    )
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_t_{k}")) for k in keys]) & (
-        F.col("_b") == F.col("_t_b"))
-    candidates = rows.join(targets, cond, "inner").select(*keys, "_b", "_v", "_rank_lo", "_rank_hi")
-    ranked = candidates.withColumn(
-        "_rn", F.row_number().over(Window.partitionBy(*keys, "_b").orderBy("_v")))
-    picked = ranked.where((F.col("_rn") == F.col("_rank_lo")) | (F.col("_rn") == F.col("_rank_hi")))
+    width = float(bucket_width)
+    fine = width / refine
+    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    rows = rows.withColumn("_b", F.floor(F.col("_v") / F.lit(width))).withColumn(
+        "_s", F.floor(F.col("_v") / F.lit(fine)))
+
+    # Level 1: buckets. Each group asks for two positions: lo and hi (equal when n is odd).
+    buckets = _locate(rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")), keys, "_b")
+    buckets = buckets.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
+    positions = buckets.select(
+        *keys, "_b", "_c", "_before",
+        F.explode(F.array(
+            F.struct(F.lit("lo").alias("kind"), F.floor((F.col("_n") + 1) / 2).cast("bigint").alias("pos")),
+            F.struct(F.lit("hi").alias("kind"), (F.floor(F.col("_n") / 2) + 1).cast("bigint").alias("pos")),
+        )).alias("_p"))
+    level1 = positions.where((F.col("_p.pos") > F.col("_before")) & (F.col("_p.pos") <= F.col("_before") + F.col("_c")))
+    level1 = level1.select(*keys, "_b", F.col("_p.kind").alias("_kind"),
+                           (F.col("_p.pos") - F.col("_before")).alias("_rank"))
+
+    # Level 2: sub-buckets inside the located bucket.
+    in_bucket = _match(rows, level1, keys + ["_b"])
+    subs = _locate(in_bucket.groupBy(*keys, "_kind", "_rank", "_s").agg(F.count(F.lit(1)).alias("_c")),
+                   keys + ["_kind"], "_s")
+    level2 = subs.where((F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_c")))
+    level2 = level2.select(*keys, "_kind", "_s", (F.col("_rank") - F.col("_before")).alias("_rank2"))
+
+    # Level 3: exact values inside the located sub-bucket.
+    in_sub = _match(in_bucket.drop("_rank"), level2, keys + ["_kind", "_s"])
+    values = _locate(in_sub.groupBy(*keys, "_kind", "_rank2", "_v").agg(F.count(F.lit(1)).alias("_c")),
+                     keys + ["_kind"], "_v")
+    picked = values.where((F.col("_rank2") > F.col("_before")) & (F.col("_rank2") <= F.col("_before") + F.col("_c")))
     return picked.groupBy(*keys).agg(
-        ((F.max(F.when(F.col("_rn") == F.col("_rank_lo"), F.col("_v")))
-          + F.max(F.when(F.col("_rn") == F.col("_rank_hi"), F.col("_v")))) / 2).alias(alias))
+        ((F.max(F.when(F.col("_kind") == "lo", F.col("_v"))) + F.max(F.when(F.col("_kind") == "hi", F.col("_v"))))
+         / 2).alias(alias))
