@@ -148,3 +148,30 @@ def grade_change_log_job(spark: SparkSession, source_dir: str, start=BACKFILL_ST
                          location: str | None = None) -> DataFrame:
     snapshots = scorecard_backfill_job(spark, source_dir, start, end, location)
     return grade_changes(snapshots, start)
+
+
+def team_ranking_history(snapshots: DataFrame) -> DataFrame:
+    """Team ranking for every stored Monday report (each covers a full Monday-to-Sunday week).
+
+    The same rule as the single-date ranking, applied per as_of: points per
+    counted head, ties sharing a rank, teams without headcount last. The
+    window is partitioned by as_of over one row per team and date.
+    """
+    from pyspark.sql import Window
+
+    from paceboard.functions.keys import label
+
+    mondays = snapshots.where(F.dayofweek("as_of") == 2)
+    points = sum(F.coalesce(F.col(c), F.lit(0)) for c in POINT_COLUMNS)
+    teams = mondays.groupBy("as_of", label("team").alias("team")).agg(
+        F.sum(points).cast("bigint").alias("points"), F.max("headcount").alias("headcount"))
+    per_head = F.when(F.col("headcount") != 0, F.col("points").cast("double") / F.col("headcount").cast("double"))
+    ranked = teams.withColumn("points_per_head", per_head)
+    return ranked.withColumn("rank", F.rank().over(
+        Window.partitionBy("as_of").orderBy(F.col("points_per_head").desc_nulls_last())))
+
+
+def team_ranking_history_job(spark: SparkSession, source_dir: str, start=BACKFILL_START, end=BACKFILL_END,
+                             location: str | None = None) -> DataFrame:
+    """Weekly team ranking over a date range, read from (and filling) the daily snapshot table."""
+    return team_ranking_history(scorecard_backfill_job(spark, source_dir, start, end, location))

@@ -80,3 +80,17 @@ def test_scorecard_range_covers_each_date_once(spark, data_root):
     assert len(keys) == len(set(keys))
     single = scorecard_from(Sources(spark, folder), ReportPeriod.for_date("2026-01-23"))
     assert _rows(card.where(F.col("as_of") == dt.date(2026, 1, 23)), SCORECARD_COLUMNS) == _rows(single, SCORECARD_COLUMNS)
+
+
+def test_team_ranking_history_equals_single_date_rankings(spark, data_root, scratch):
+    from paceboard.plans.report import team_ranking
+
+    folder = os.path.join(data_root, "sf0.001")
+    history = snapshots.team_ranking_history_job(spark, folder, "2026-01-12", "2026-01-20",
+                                                 os.path.join(scratch, "daily"))
+    got = sorted((r.as_of,) + tuple(r)[1:] for r in history.collect())
+    assert {r[0] for r in got} == {dt.date(2026, 1, 12), dt.date(2026, 1, 19)}
+    for monday in (dt.date(2026, 1, 12), dt.date(2026, 1, 19)):
+        single = team_ranking(scorecard_from(Sources(spark, folder), ReportPeriod.for_date(monday)))
+        expected = sorted((monday,) + tuple(r) for r in single.collect())
+        assert [r for r in got if r[0] == monday] == expected
