@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from paceboard.functions.calendar import monday_of
 from paceboard.operators import phone as ph
 from paceboard.operators.roster import agents_of
-from paceboard.operators.stats import null_safe_join
 from paceboard.sources.readers import Sources
 
 

@@ -1,12 +1,10 @@
 """Plan checks: no Python UDFs or cartesian products, filters reach the scans, invariants hold."""
 
-import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from paceboard.plans import activity_history, loan_history, report, snapshots
+from paceboard.plans import activity_history, loan_history, report
 
 
 def _plan(df) -> str:

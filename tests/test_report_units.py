@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import activity, d, loans, roster, snapshots, talk, targets, ts
 from paceboard.functions.calendar import ReportPeriod
