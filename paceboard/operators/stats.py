@@ -2,16 +2,8 @@
 
 Spark's exact ``median``/``percentile`` aggregates keep every distinct value
 of a group in one task's memory at the final merge. One agent may hold a
-large share of all loans or events, so an exact median here is computed in
-two distributed passes instead:
-
-1. count rows per (group, value bucket) with a partial aggregation, and find
-   from running counts the bucket holding each middle position;
-2. rank only the rows of those buckets (one or two buckets per group) and
-   read off the middle values.
-
-Only the per-bucket counts of a group (bounded by the value range divided by
-the bucket width) and the rows of its middle bucket ever meet in one task.
+large share of all loans or events, so an exact median here is found from
+counts instead (see ``exact_median``).
 """
 
 from __future__ import annotations
@@ -57,24 +49,24 @@ def _match(rows: DataFrame, targets: DataFrame, on: list[str]) -> DataFrame:
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, bucket_width: float,
-                 alias: str = "median", refine: int = 4096) -> DataFrame:
+                 alias: str = "median") -> DataFrame:
     """Exact median of ``value`` per group of ``keys``: the middle value, or the
     mean of the two middle values. Null values are ignored; groups with no
     non-null value are absent.
 
-    Three aggregation passes narrow down each middle position: counts per
-    bucket of ``bucket_width``, then per sub-bucket of ``bucket_width /
-    refine`` inside the located bucket, then per exact value inside the
-    located sub-bucket. Each pass only sums counts (combined map-side), and
-    only the located cells' rows travel on, so no group's rows are sorted.
+    Two aggregation passes find each middle position: counts per bucket of
+    ``bucket_width`` locate the bucket holding it, then counts per exact value
+    inside that bucket locate the value. Both passes only sum counts
+    (combined map-side before the shuffle); only the located bucket's rows
+    travel to the second pass, and only its distinct values are ordered. A
+    group's bucket counts are bounded by its value range over the width, so
+    choose a width small next to the spread of the values.
     """
     width = float(bucket_width)
-    fine = width / refine
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    rows = rows.withColumn("_b", F.floor(F.col("_v") / F.lit(width))).withColumn(
-        "_s", F.floor(F.col("_v") / F.lit(fine)))
+    rows = rows.withColumn("_b", F.floor(F.col("_v") / F.lit(width)))
 
-    # Level 1: buckets. Each group asks for two positions: lo and hi (equal when n is odd).
+    # Pass 1: buckets. Each group asks for two positions, lo and hi (equal when n is odd).
     buckets = _locate(rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")), keys, "_b")
     buckets = buckets.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
     positions = buckets.select(
@@ -83,22 +75,15 @@ def exact_median(df: DataFrame, keys: list[str], value: str, bucket_width: float
             F.struct(F.lit("lo").alias("kind"), F.floor((F.col("_n") + 1) / 2).cast("bigint").alias("pos")),
             F.struct(F.lit("hi").alias("kind"), (F.floor(F.col("_n") / 2) + 1).cast("bigint").alias("pos")),
         )).alias("_p"))
-    level1 = positions.where((F.col("_p.pos") > F.col("_before")) & (F.col("_p.pos") <= F.col("_before") + F.col("_c")))
-    level1 = level1.select(*keys, "_b", F.col("_p.kind").alias("_kind"),
-                           (F.col("_p.pos") - F.col("_before")).alias("_rank"))
-
-    # Level 2: sub-buckets inside the located bucket.
-    in_bucket = _match(rows, level1, keys + ["_b"])
-    subs = _locate(in_bucket.groupBy(*keys, "_kind", "_rank", "_s").agg(F.count(F.lit(1)).alias("_c")),
-                   keys + ["_kind"], "_s")
-    level2 = subs.where((F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_c")))
-    level2 = level2.select(*keys, "_kind", "_s", (F.col("_rank") - F.col("_before")).alias("_rank2"))
-
-    # Level 3: exact values inside the located sub-bucket.
-    in_sub = _match(in_bucket.drop("_rank"), level2, keys + ["_kind", "_s"])
-    values = _locate(in_sub.groupBy(*keys, "_kind", "_rank2", "_v").agg(F.count(F.lit(1)).alias("_c")),
+    located = positions.where(
+        (F.col("_p.pos") > F.col("_before")) & (F.col("_p.pos") <= F.col("_before") + F.col("_c"))
+    ).select(*keys, "_b", F.col("_p.kind").alias("_kind"), (F.col("_p.pos") - F.col("_before")).alias("_rank"))
+
+    # Pass 2: exact values inside the located bucket.
+    in_bucket = _match(rows, located, keys + ["_b"])
+    values = _locate(in_bucket.groupBy(*keys, "_kind", "_rank", "_v").agg(F.count(F.lit(1)).alias("_c")),
                      keys + ["_kind"], "_v")
-    picked = values.where((F.col("_rank2") > F.col("_before")) & (F.col("_rank2") <= F.col("_before") + F.col("_c")))
+    picked = values.where((F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_c")))
     return picked.groupBy(*keys).agg(
         ((F.max(F.when(F.col("_kind") == "lo", F.col("_v"))) + F.max(F.when(F.col("_kind") == "hi", F.col("_v"))))
          / 2).alias(alias))

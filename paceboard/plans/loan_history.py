@@ -44,7 +44,8 @@ def milestone_cycle_times(current: DataFrame) -> DataFrame:
         F.avg("days").alias("mean_days"),
         F.max("days").alias("max_days"),
     )
-    # Hour-wide buckets: a group's middle bucket is all that is ever sorted.
+    # Hour-wide buckets: a group has at most 24 per day of spread, and only the distinct values
+    # of its middle hour are ever ordered.
     median = exact_median(days, ["employee_code"], "days", 1.0 / 24, "median_days")
     return null_safe_join(stats, median, ["employee_code"], "inner").select(
         "employee_code", "funded_loans", "median_days", "mean_days", "max_days")
