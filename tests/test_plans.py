@@ -67,3 +67,28 @@ def test_repartitioned_inputs_change_nothing(spark, sample):
     b = report.scorecard_from(Shuffled(spark, sample), period)
     key = lambda r: repr(tuple(r))
     assert sorted(a.collect(), key=key) == sorted(b.collect(), key=key)
+
+
+def test_week_over_week_equals_two_scorecards_diffed(spark, data_root):
+    from paceboard.functions.calendar import ReportPeriod
+    from paceboard.plans import scorecard_views
+    from paceboard.sources.readers import Sources
+
+    folder = os.path.join(data_root, "odd")
+    got = {r.employee_code: tuple(r)[1:] for r in
+           scorecard_views.scorecard_week_over_week_job(spark, folder, "2026-01-22").collect()}
+    src = Sources(spark, folder)
+
+    def card(day):
+        rows = report.scorecard_from(src, ReportPeriod.for_date(day)).collect()
+        return {r.employee_code: r for r in rows}
+
+    now, before = card("2026-01-22"), card("2026-01-15")
+    points = lambda r: sum(r[c] or 0 for c in ("funded_points", "appraisal_month_points", "appraisal_week_points"))
+    expected = {}
+    for code in set(now) | set(before):
+        c, p = now.get(code), before.get(code)
+        diff = lambda f: f(c) - f(p) if c is not None and p is not None else None
+        expected[code] = (c is not None, p is not None, diff(lambda r: r.appraisals_week),
+                          diff(lambda r: r.outbounds), diff(lambda r: r.funded_month), diff(points))
+    assert got == expected
