@@ -94,3 +94,26 @@ def test_team_ranking_history_equals_single_date_rankings(spark, data_root, scra
         single = team_ranking(scorecard_from(Sources(spark, folder), ReportPeriod.for_date(monday)))
         expected = sorted((monday,) + tuple(r) for r in single.collect())
         assert [r for r in got if r[0] == monday] == expected
+
+
+def test_grade_change_log_equals_per_date_scorecards_diffed(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    start, end = dt.date(2026, 1, 30), dt.date(2026, 2, 2)
+    got = sorted(tuple(r) for r in snapshots.grade_change_log_job(
+        spark, folder, start, end, os.path.join(scratch, "daily")).collect())
+    src = Sources(spark, folder)
+    cards = {}
+    for i in range((end - start).days + 1):
+        day = start + dt.timedelta(days=i)
+        cards[day] = {r.employee_code: r for r in scorecard_from(src, ReportPeriod.for_date(day)).collect()}
+    metrics = [("funded", "funded_points"), ("appraisal_month", "appraisal_month_points"),
+               ("appraisal_week", "appraisal_week_points")]
+    expected = []
+    for day in sorted(cards)[1:]:
+        before = cards[day - dt.timedelta(days=1)]
+        for code, row in cards[day].items():
+            if code in before:
+                for name, col in metrics:
+                    if row[col] != before[code][col]:
+                        expected.append((day, code, name, before[code][col], row[col]))
+    assert got == sorted(expected)
