@@ -92,3 +92,14 @@ def test_week_over_week_equals_two_scorecards_diffed(spark, data_root):
         expected[code] = (c is not None, p is not None, diff(lambda r: r.appraisals_week),
                           diff(lambda r: r.outbounds), diff(lambda r: r.funded_month), diff(points))
     assert got == expected
+
+
+def test_scorecard_reads_each_fact_table_few_times(spark, sample):
+    import re
+
+    plan = _plan(report.agent_scorecard_job(spark, sample))
+    scans = re.findall(r"FileScan parquet [^\n]*?Location: InMemoryFileIndex[^\n]*?/(\w+)\.parquet", plan)
+    counts = {name: scans.count(name) for name in set(scans)}
+    assert counts.get("loans", 0) <= 3
+    assert counts.get("activity", 0) <= 2
+    assert counts.get("phone_snapshots", 0) == 1 and counts.get("talk_daily", 0) == 1
