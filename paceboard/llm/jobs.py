@@ -11,6 +11,7 @@ from paceboard.llm.embeddings import link_near_vectors
 from paceboard.llm.html_wrappers import extract_articles
 from paceboard.llm.mixing import mix_sources
 from paceboard.llm.near_duplicates import group_near_duplicates
+from paceboard.llm.suffix_repeats import remove_repeats
 from paceboard.llm.tokens import count_tokens
 from paceboard.llm.toxicity import score_toxicity
 from paceboard.llm.warc import capture_histories
@@ -35,6 +36,11 @@ def token_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_tokens(table(spark, source_dir, "documents"), tokenizer_path(), COUNT_END_ID)
 
 
+def repeated_passages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without passages that an earlier document holds."""
+    return remove_repeats(table(spark, source_dir, "documents"))
+
+
 def token_store_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's token ids as read back from the corpus's searchable shards."""
     return store_token_ids(table(spark, source_dir, "documents"), tokenizer_path(), STORE_END_ID)

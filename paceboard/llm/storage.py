@@ -52,6 +52,14 @@ class Workspace:
         return uri
 
 
+def scatter(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal few but costly rows, such as files to read, over all shuffle partitions.
+
+    A given number keeps Spark from joining partitions that merely look small.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a URI, and the path inside it."""
     if uri.startswith("file:") and not uri.startswith("file://"):

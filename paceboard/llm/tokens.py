@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceboard.llm.batches import pieces, spread
-from paceboard.llm.storage import Workspace, open_store
+from paceboard.llm.storage import Workspace, open_store, scatter
 
 PIECE_BYTES = 16_000_000
 CACHED_WORDS = 1_000_000
@@ -185,7 +185,7 @@ def scan_token_files(files: DataFrame, end_id: int, id_bytes: int = 2, block_ids
                 yield pa.RecordBatch.from_pylist([row | {"ends": ends}], schema=pa.schema(
                     [("folder", pa.string()), ("file", pa.string()), ("first", pa.int64()), ("ends", pa.list_(pa.int64()))]))
 
-    blocks = files.select("folder", "file").mapInPandas(cut, "folder string, file string, first long").repartition("file", "first")
+    blocks = scatter(files.select("folder", "file").mapInPandas(cut, "folder string, file string, first long"), "file", "first")
     found = blocks.mapInArrow(search, "folder string, file string, first long, ends array<long>")
     earlier = Window.partitionBy("folder", "file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     stitched = found.select(

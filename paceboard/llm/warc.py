@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paceboard.llm.storage import Workspace, open_store
+from paceboard.llm.storage import Workspace, open_store, scatter
 
 LEAST_REVISIT_BYTES = 100
 INDEX = "page_id long, url_key string, captured_at string, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, archive string, position long"
@@ -157,7 +157,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     lines = [index_line(row["archive"], *record) for record in read_records(source)]
                 yield pa.RecordBatch.from_pylist(sorted(lines, key=history_order), schema=schema)
 
-    return archives.repartition("archive").mapInArrow(read, INDEX)
+    return scatter(archives, "archive").mapInArrow(read, INDEX)
 
 
 def merge_index(runs: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paceboard.llm.batches import pieces
-from paceboard.llm.storage import Workspace, open_store
+from paceboard.llm.storage import Workspace, open_store, scatter
 from paceboard.llm.tokens import PIECE_BYTES, encoder, with_end
 
 MAGIC = b"WVMX0001"
@@ -198,7 +198,7 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
     ``start`` counts the ids of all earlier documents, over all shards.
     """
     before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    placed = shards.withColumn("first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))).repartition("file")
+    placed = scatter(shards.withColumn("first", F.coalesce(F.sum("n_tokens").over(before), F.lit(0))), "file")
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
