@@ -135,6 +135,13 @@ def _compare_blocks(buckets: int):
     return compare
 
 
+def _runs(windows: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first and last window of each unbroken run of windows."""
+    new = np.concatenate([[True], (np.diff(windows) != 1) | (np.diff(text) != 0)])[:len(windows)]
+    ends = np.concatenate([new[1:], [True]])[:len(windows)]
+    return text[new], windows[new], windows[ends]
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settled spans of each document, and the blocks that have to be compared further."""
     for piece in pieces(batches, "text", PIECE_BYTES):
@@ -155,17 +162,35 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         theirs, told_state = theirs[order], told_state[order]
         at = np.minimum(np.searchsorted(theirs, mine), max(len(theirs) - 1, 0))
         state = np.where(theirs[at] == mine, told_state[at], -1) if len(theirs) else np.full(len(mine), -1)
-        ends = np.searchsorted(text, np.arange(piece.num_rows + 1))
+        # Equal windows of this piece: the smallest document speaks for them, the others are settled here.
+        ids = np.asarray(piece.column("doc_id"))
+        hashed = np.flatnonzero(state == HASH)
+        windows = spread(first[hashed], last[hashed] - first[hashed] + 1)
+        holder = np.repeat(text[hashed], last[hashed] - first[hashed] + 1)
+        hashes = spans.hash(windows, windows + LENGTH)
+        order = np.lexsort((ids[holder], hashes))
+        new = np.concatenate([[True], np.diff(hashes[order]) != 0])[:len(order)]
+        speaks = np.zeros(len(order), dtype=bool)
+        speaks[order[new]] = True
+        settled = np.zeros(len(order), dtype=bool)
+        settled[order] = ids[holder[order]] > ids[holder[order[new]]][np.cumsum(new) - 1]
+        runs = _runs(windows[settled], holder[settled])
+        held = np.flatnonzero(state == HELD)
+        held_text = np.concatenate([text[held], runs[0]])
+        held_spans = np.stack([np.concatenate([first[held], runs[1]]), np.concatenate([last[held], runs[2]]) + LENGTH], axis=1)
+        order = np.argsort(held_text, kind="stable")
+        held_text, held_spans = held_text[order], held_spans[order]
+        windows, holder, hashes = windows[speaks], holder[speaks], hashes[speaks].view(np.int64)
+        sort = np.flatnonzero(state == SORT)
+        cuts = lambda owner: np.searchsorted(owner, np.arange(piece.num_rows + 1))
+        of_held, of_sort, of_window = cuts(held_text), cuts(text[sort]), cuts(holder)
         rows = []
-        for i, doc_id in enumerate(piece.column("doc_id").to_pylist()):
-            own = slice(ends[i], ends[i + 1])
-            begin, stop, kind, base = first[own], last[own] + LENGTH, state[own], bounds[i]
-            held, sort, hashed = (np.flatnonzero(kind == k) for k in (HELD, SORT, HASH))
-            windows = spread(begin[hashed], stop[hashed] - LENGTH + 1 - begin[hashed])
+        for i, doc_id in enumerate(ids.tolist()):
+            base, own, wide = bounds[i], sort[of_sort[i]:of_sort[i + 1]], slice(of_window[i], of_window[i + 1])
             rows.append({
-                "doc_id": doc_id, "held": np.stack([begin[held] - base, stop[held] - base], axis=1).astype("<i8").tobytes(),
-                "blocks": [{"anchor": int(a), "start": int(b - base), "bytes": data[b:e].tobytes()} for a, b, e in zip(anchor[own][sort].view(np.int64), begin[sort], stop[sort])],
-                "windows": [{"hash": int(h), "start": int(w)} for h, w in zip(spans.hash(windows, windows + LENGTH).view(np.int64), windows - base)],
+                "doc_id": doc_id, "held": (held_spans[of_held[i]:of_held[i + 1]] - base).astype("<i8").tobytes(),
+                "blocks": [{"anchor": int(a), "start": int(b - base), "bytes": data[b:e + LENGTH].tobytes()} for a, b, e in zip(anchor[own].view(np.int64), first[own], last[own])],
+                "windows": [{"hash": int(h), "start": int(w)} for h, w in zip(hashes[wide], windows[wide] - base)],
             })
         yield pa.RecordBatch.from_pylist(rows, schema=CUT)
 
