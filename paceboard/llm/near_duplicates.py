@@ -172,7 +172,8 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             ends = np.cumsum(sizes)
             yield pa.record_batch({"doc_id": piece.column("doc_id"), "shingles": pa.array([values[e - n:e].tobytes() for n, e in zip(sizes, ends)], pa.binary())})
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id", "left_semi")
+    # The wanted ids grow with the corpus, so they are shuffled at every size and never broadcast.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.hint("merge"), "doc_id", "left_semi")
     return rows.mapInArrow(read, "doc_id long, shingles binary")
 
 
