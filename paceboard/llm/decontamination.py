@@ -63,13 +63,14 @@ def read_items(benchmark: DataFrame) -> tuple[pa.Array, list[Part]]:
     rows = [(r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").dropDuplicates().where("text is not null").collect()]
     texts = pa.array([text for _, text in rows], pa.string())
     lists = pc.ascii_split_whitespace(pc.utf8_trim_whitespace(texts))
-    vocabulary = pc.drop_null(plain(lists.flatten())).unique()
+    vocabulary = plain(lists.flatten()).unique()
+    vocabulary = vocabulary.filter(pc.not_equal(vocabulary, ""))  # from empty texts and lone punctuation
     codes, ends = _coded(texts, vocabulary)
     if len(codes) > MOST_ITEM_WORDS:
         raise ValueError(f"the benchmark has {len(codes)} words; search it in parts of at most {MOST_ITEM_WORDS}")
     parts, start = [], 0
     for (item_id, _), end in zip(rows, ends):
-        words = codes[start:end].tolist()
+        words = codes[start:end][codes[start:end] >= 0].tolist()
         count = -(-len(words) // (2 * STEP))
         size = -(-len(words) // count) if count else 1
         parts += [Part(item_id, words[i:i + size]) for i in range(0, len(words), size)]
