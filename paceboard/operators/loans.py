@@ -98,8 +98,7 @@ def pullthrough_cohort(loans: DataFrame, agents: DataFrame, period: ReportPeriod
     number with k rows, f of them funded and m of them in the cohort adds m*k
     to the cohort and m*f to the fundings; a row with no loan number adds 1
     and 0. Instead of a self-join this aggregates per (agent, loan number) and multiplies, and
-    only loan numbers with a cohort row are looked up again (a semi-join), so
-    the full extract is never shuffled.
+    only loan numbers with a cohort row are looked up again (a semi-join).
     """
     keyed = loans.select(
         key_form("employee_code").alias("employee_code"), "loan_id", "program",
@@ -260,9 +259,7 @@ def agent_cohort_measures(loans: DataFrame, period: ReportPeriod, cfg: ReportCon
     The cohort rows (a pushed-down window on pre_process_ts) are aggregated
     per (code, loan number) once, then left-joined to all rows of the extract
     on (code, loan number) to count k and f; a cohort row without a loan
-    number matches nothing and so adds m and 0. The cohort side is small, so
-    Spark can broadcast it or build a runtime filter that prunes the extract
-    before its shuffle. The four counts are null for a code without a
+    number matches nothing and so adds m and 0. The four counts are null for a code without a
     qualifying row of that kind.
     """
     keyed = loans.select(

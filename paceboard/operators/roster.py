@@ -62,12 +62,3 @@ def conform_roster(roster: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> Con
 
 def agents_of(roster: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     return conform_roster(roster, cfg).agents
-
-
-def refi_agents(agents: DataFrame) -> DataFrame:
-    """Active agents of a division starting with 'refi plus': the scorecard's population."""
-    return agents.where(F.col("active") & F.col("refi_scope"))
-
-
-def plus_agents(agents: DataFrame) -> DataFrame:
-    return agents.where(F.col("plus_scope"))

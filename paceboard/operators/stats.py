@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys) -> Column:
-    """Join condition on ``keys`` in which null matches null (null keys form a group)."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Join on ``keys`` with null-safe equality, keeping one copy of each key column."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])

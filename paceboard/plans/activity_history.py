@@ -185,8 +185,7 @@ def approx_team_headcount(activity: DataFrame, agents: DataFrame, period: Report
                           rsd: float = 0.01, cfg=DEFAULT_CONFIG) -> DataFrame:
     """Team headcount estimated with HyperLogLog++ sketches (relative error ``rsd``).
 
-    The lead takers are reduced to per-team sketches without a distinct
-    shuffle of all user ids, so the cost stays flat over very large logs.
+    The candidates who took a lead are reduced to one sketch per team.
     """
     candidates = agents.where(F.col("active") & F.col("plus_scope")).select("user_id", "team")
     counted = candidates.join(act.lead_takers(activity, period.week_start, cfg), "user_id", "left_semi")

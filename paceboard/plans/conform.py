@@ -1,4 +1,4 @@
-"""Conform jobs: clean the raw inputs into stored tables that later jobs read.
+"""Conform jobs: clean the raw inputs and store the result of each run.
 
 Each run writes to its own new folder under the store (``run=<id>``), so a
 run never deletes or overwrites files of an earlier run, and a reader of an

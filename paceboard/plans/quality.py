@@ -20,7 +20,7 @@ def _stack(frames: list[DataFrame], names: list[str]) -> DataFrame:
 
     A global aggregate has exactly one row whatever its input, so every check
     is always present. The one-row frames are stacked with a union, never
-    joined; Spark reuses the shared scans and exchanges.
+    joined; each reads its table on its own.
     """
     rows = [
         frame.select(F.lit(name).alias("check"), F.col(f"`{name}`").cast("bigint").alias("rows"))

@@ -2,11 +2,10 @@
 
 The loan extract holds only its current state, so a scorecard for a past
 date is not a reconstruction of history; the snapshot table keeps what each
-day's report showed. The table is partitioned by ``as_of``. Writing a date
-replaces only that date's partition, with Spark's dynamic partition
-overwrite: files are staged for the whole job and the partition is swapped
-in at job commit, so a run stopped before its commit leaves the previous
-rows of that date as they were.
+day's report showed. Every run writes to a folder of its own. A date then
+gets a small commit record that names the run, and readers use only the
+latest committed run of each date. So a stop at any point leaves a date's old
+rows or its complete new ones, and a date without rows is stored as empty.
 """
 
 from __future__ import annotations
@@ -22,53 +21,55 @@ from paceboard.functions.calendar import ReportPeriod, to_date
 from paceboard.plans.daily_scorecards import scorecards_for_dates
 from paceboard.plans.report import POINT_COLUMNS, SCORECARD_COLUMNS, scorecard_from
 from paceboard.sources.readers import Sources
-from paceboard.sources.sinks import replace_partitions
-from paceboard.sources.store import source_store
+from paceboard.sources.store import new_run_id, source_store
+from paceboard.streaming.common import exists, hadoop_path
 
 BACKFILL_START = "2025-12-01"
 BACKFILL_END = "2026-01-31"
 SNAPSHOT_COLUMNS = ["as_of"] + SCORECARD_COLUMNS
 
 
-def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def snapshot_schema(card: DataFrame) -> StructType:
     fields = {f.name: f for f in card.schema.fields}
     return StructType([StructField("as_of", DateType(), True)] + [fields[c] for c in SCORECARD_COLUMNS])
 
 
-def read_snapshots(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    if not _hadoop_path_exists(spark, location):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(location).select(*SNAPSHOT_COLUMNS)
-
-
-def stored_dates(spark: SparkSession, location: str) -> set[dt.date]:
-    """Dates present in the snapshot table, from its partition folders."""
-    if not _hadoop_path_exists(spark, location):
-        return set()
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(location)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    dates = set()
+def committed_runs(spark: SparkSession, location: str) -> dict[dt.date, str]:
+    """The latest committed run of every stored date."""
+    if not exists(spark, f"{location}/commits"):
+        return {}
+    root, fs = hadoop_path(spark, f"{location}/commits")
+    runs: dict[dt.date, str] = {}
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("as_of="):
-            dates.add(dt.date.fromisoformat(name.split("=", 1)[1]))
-    return dates
+        day, _, run = status.getPath().getName().partition("_")
+        date = dt.date.fromisoformat(day)
+        runs[date] = max(run, runs.get(date, ""))
+    return runs
+
+
+def store_snapshots(cards: DataFrame, dates: list[dt.date], location: str) -> None:
+    """Store the scorecards of ``dates`` (column ``as_of``), then commit date by date."""
+    spark, run = cards.sparkSession, new_run_id()
+    cards.write.partitionBy("as_of").parquet(f"{location}/runs/run={run}")
+    for date in dates:
+        path, fs = hadoop_path(spark, f"{location}/commits/{date.isoformat()}_{run}")
+        fs.create(path, False).close()
+
+
+def read_snapshots(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    folders = [f"{location}/runs/run={run}/as_of={date.isoformat()}" for date, run in committed_runs(spark, location).items()]
+    folders = [f for f in folders if exists(spark, f)]  # a date without rows has no folder
+    if not folders:
+        return spark.createDataFrame([], schema).select(*SNAPSHOT_COLUMNS)
+    return spark.read.schema(schema).option("basePath", f"{location}/runs").parquet(*folders).select(*SNAPSHOT_COLUMNS)
 
 
 def write_snapshot(src: Sources, as_of, location: str, cfg=DEFAULT_CONFIG) -> StructType:
-    """Compute the scorecard for ``as_of`` and replace that date's partition."""
+    """Compute the scorecard for ``as_of`` and store it as that date's latest."""
     d = to_date(as_of)
     card = scorecard_from(src, ReportPeriod.for_date(d, cfg), cfg)
     dated = card.select(F.lit(d).alias("as_of"), *SCORECARD_COLUMNS)
-    replace_partitions(dated, location, "as_of")
+    store_snapshots(dated, [d], location)
     return snapshot_schema(card)
 
 
@@ -95,16 +96,15 @@ def backfill(spark: SparkSession, source_dir: str, start, end, location: str, cf
     """Store a scorecard for every date from start to end that is not stored yet.
 
     Missing dates are computed together by the multi-date plan, in jobs of
-    at most ``dates_per_job`` dates; each job commits its dates' partitions
-    at once. A stopped backfill keeps every committed job, and a restart
-    computes only the dates still missing.
+    at most ``dates_per_job`` dates. A stopped backfill keeps every committed
+    date, and a restart computes only the dates still missing.
     """
     src = Sources(spark, source_dir)
-    done = stored_dates(spark, location)
+    done = committed_runs(spark, location)
     missing = [d for d in date_range(start, end) if d not in done]
     for i in range(0, len(missing), dates_per_job):
         chunk = missing[i:i + dates_per_job]
-        replace_partitions(scorecards_for_dates(src, chunk, cfg), location, "as_of")
+        store_snapshots(scorecards_for_dates(src, chunk, cfg), chunk, location)
     schema = snapshot_schema(scorecard_from(src, ReportPeriod.for_date(start, cfg), cfg))
     first, last = to_date(start), to_date(end)
     return read_snapshots(spark, location, schema).where(F.col("as_of").between(F.lit(first), F.lit(last)))
@@ -112,9 +112,10 @@ def backfill(spark: SparkSession, source_dir: str, start, end, location: str, cf
 
 def scorecard_backfill_job(spark: SparkSession, source_dir: str, start=BACKFILL_START, end=BACKFILL_END,
                            location: str | None = None, excluded_codes=()) -> DataFrame:
-    cfg = DEFAULT_CONFIG.with_excluded_codes(excluded_codes)
+    """Daily scorecards of a date range; excluded codes stay stored and are left out of the result."""
     loc = _location(spark, source_dir, location, "scorecard_daily")
-    return backfill(spark, source_dir, start, end, loc, cfg)
+    stored = backfill(spark, source_dir, start, end, loc)
+    return stored.where(~F.col("employee_code").isin([c.rstrip(" ").upper() for c in excluded_codes])) if excluded_codes else stored
 
 
 METRICS = [("funded", "funded_points"), ("appraisal_month", "appraisal_month_points"),

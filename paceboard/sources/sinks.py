@@ -17,28 +17,3 @@ def write_new_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by else (
         df.sparkSession.read.parquet(path).select(*df.columns))
-
-
-def replace_partitions(df: DataFrame, path: str, partition_column: str) -> None:
-    """Write ``df`` into ``path`` partitioned by ``partition_column``, replacing
-    only the partitions present in ``df``.
-
-    Dynamic partition overwrite stages all files of the job and swaps each
-    partition folder in at job commit, so a job that stops before its commit
-    leaves the previous partitions as they were. Rows are first clustered by
-    the partition column so each partition gets few files.
-    """
-    (
-        df.repartition(partition_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
-
-
-def read_partitioned(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

@@ -56,8 +56,3 @@ def source_store(spark: SparkSession, source_dir: str) -> str:
 def new_run_id() -> str:
     """A fresh, sortable run id: UTC time then a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-
-
-def run_folder(spark: SparkSession, source_dir: str, table: str) -> str:
-    """A folder no earlier run has used, for a table written once per run."""
-    return f"{source_store(spark, source_dir)}/{table}/run={new_run_id()}"

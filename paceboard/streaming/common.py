@@ -10,20 +10,20 @@ from paceboard.sources.readers import table_path
 from paceboard.sources.schemas import TABLES
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = hadoop_path(spark, path)
     return fs.exists(p)
 
 
 def stream_location(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob of itself."""
-    p, fs = _fs(spark, path)
+    p, fs = hadoop_path(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path
     return f"{path[:-1]}[{path[-1]}]"
@@ -37,8 +37,8 @@ def read_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_t
     return reader.parquet(stream_location(spark, table_path(source_dir, name)))
 
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    """Store one micro-batch's rows as partition ``batch_id`` of the log.
+def write_batch(df: DataFrame, batch_id: int, path: str, *partitions: str) -> None:
+    """Store one micro-batch's rows as partition ``batch_id`` of the log, below any given partitions.
 
     A replayed batch replaces its own partition with the same rows, so the
     log holds every batch exactly once.
@@ -47,7 +47,7 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*partitions, "batch_id")
         .parquet(path)
     )
 

@@ -18,43 +18,37 @@ from paceboard.operators import loans as ln
 from paceboard.operators.roster import agents_of
 from paceboard.sources.readers import Sources
 from paceboard.sources.store import source_store
-from paceboard.streaming.common import read_log, read_stream, run_available, write_batch
-
-# Copies of a re-delivered event carry the same arrival time, so they meet
-# within any positive delay; the delay only bounds how long ids stay in state.
-DEDUP_DELAY = "1 day"
-
+from paceboard.streaming.common import exists, read_log, read_stream, run_available, write_batch
 
 def _store(spark, source_dir, location, name):
     return location or f"{source_store(spark, source_dir)}/{name}"
 
 
-def distinct_events(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop re-delivered copies of an event (same event_id and values).
+def new_events(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
+    """The batch's events that no earlier batch stored in ``table``, each event_id once.
 
-    Copies share their arrival time, so the dedup key is (event_id, arrival
-    time); with the watermark on arrival time, each key leaves the state
-    ``delay`` after it arrived, so the state stays bounded however long the
-    log runs.
+    Copies of an event share its ``event_day``, so only the days between the
+    batch's first and last are read. The batch's own earlier output is left
+    out, so a replay finds the same events. Nothing depends on arrival order.
     """
-    return (
-        events.withColumn("_arrival", as_utc_instant(F.col("recorded_ts")))
-        .withWatermark("_arrival", delay)
-        .dropDuplicates(["event_id", "_arrival"])
-        .drop("_arrival")
-    )
+    once = batch.dropDuplicates(["event_id"])
+    days = once.agg(F.min("event_day").alias("first"), F.max("event_day").alias("last")).first()
+    if days["first"] is None or not exists(batch.sparkSession, table):
+        return once
+    stored = batch.sparkSession.read.parquet(table).where(
+        F.col("event_day").between(F.lit(days["first"]), F.lit(days["last"])) & (F.col("batch_id") < batch_id))
+    return once.join(stored.select("event_day", "event_id"), ["event_day", "event_id"], "left_anti").select(*batch.columns)
 
 
 def activity_ingest_job(spark: SparkSession, source_dir: str, location: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest activity into a table partitioned by event_day, each event_id once.
 
-    The file sink commits each micro-batch's files in its metadata log
-    together with the checkpoint, so a restart neither loses nor repeats a
-    batch, and files already ingested are not read again.
+    An event is stored however late its file arrives. A replayed batch
+    replaces its own partitions, and files already ingested are not read again.
     """
     store = _store(spark, source_dir, location, "activity_ingest")
-    events = distinct_events(read_stream(spark, source_dir, "activity", max_files_per_trigger))
+    events = read_stream(spark, source_dir, "activity", max_files_per_trigger)
     shaped = events.select(
         "event_id", "employee_code", "user_id", "activity_date", "event_ts", "event_name", "channel", "recorded_ts",
         key_form("employee_code").alias("employee_key"),
@@ -63,9 +57,12 @@ def activity_ingest_job(spark: SparkSession, source_dir: str, location: str | No
         F.col("event_ts").cast("date").alias("event_day"),
     )
     table = f"{store}/table"
-    run_available(shaped.writeStream.format("parquet").option("path", table).partitionBy("event_day"),
-                  f"{store}/checkpoint")
-    return spark.read.parquet(table).select(*shaped.columns)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(new_events(batch, batch_id, table), batch_id, table, "event_day")
+
+    run_available(shaped.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
+    return read_log(spark, table, shaped.schema).select(*shaped.columns)
 
 
 def lead_counts_stream_job(spark: SparkSession, source_dir: str, location: str | None = None,
@@ -76,13 +73,16 @@ def lead_counts_stream_job(spark: SparkSession, source_dir: str, location: str |
     events add to their own week. The current counts are the log summed.
     """
     store = _store(spark, source_dir, location, "lead_counts_stream")
-    events = distinct_events(read_stream(spark, source_dir, "activity", max_files_per_trigger)).where(
-        F.col("activity_date").isNotNull())
-    log = f"{store}/log"
+    events = read_stream(spark, source_dir, "activity", max_files_per_trigger).where(
+        F.col("activity_date").isNotNull()).withColumn("event_day", F.col("event_ts").cast("date"))
+    log, seen = f"{store}/log", f"{store}/events"
     keys = [key_form("employee_code").alias("employee_code"), monday_of(F.col("activity_date")).alias("week_start")]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy(*keys).agg(*act.lead_measures()), batch_id, log)
+        fresh = new_events(batch, batch_id, seen).persist()
+        write_batch(fresh.select("event_day", "event_id"), batch_id, seen, "event_day")
+        write_batch(fresh.groupBy(*keys).agg(*act.lead_measures()), batch_id, log)
+        fresh.unpersist()
 
     run_available(events.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
     schema = spark.createDataFrame([], events.schema).groupBy(*keys).agg(*act.lead_measures()).schema

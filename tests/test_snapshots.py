@@ -35,10 +35,11 @@ def test_backfill_resumes_without_recomputing(spark, data_root, scratch):
     src_dir = os.path.join(data_root, "sf0.001")
     loc = os.path.join(scratch, "daily")
     partial = snapshots.backfill(spark, src_dir, "2026-01-10", "2026-01-12", loc)
-    stamps = {d: os.path.getmtime(os.path.join(loc, f"as_of={d}")) for d in ["2026-01-10", "2026-01-11", "2026-01-12"]}
+    stored = snapshots.committed_runs(spark, loc)
+    assert sorted(stored) == [dt.date(2026, 1, d) for d in (10, 11, 12)]
     full = snapshots.backfill(spark, src_dir, "2026-01-10", "2026-01-16", loc)
-    for d, stamp in stamps.items():
-        assert os.path.getmtime(os.path.join(loc, f"as_of={d}")) == stamp
+    later = snapshots.committed_runs(spark, loc)
+    assert {d: later[d] for d in stored} == stored
     uninterrupted = snapshots.backfill(spark, src_dir, "2026-01-10", "2026-01-16", os.path.join(scratch, "other"))
     assert _rows(full, full.columns) == _rows(uninterrupted, full.columns)
     assert partial.select("as_of").distinct().count() <= 3
