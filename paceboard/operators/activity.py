@@ -78,17 +78,18 @@ def weekly_lead_activity(activity: DataFrame, agents: DataFrame, period: ReportP
         "agent_name", "employee_code", "division", "team", *zero_filled(LEAD_MEASURES))
 
 
+def lead_events(activity: DataFrame, since, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """User id of every web lead and router call at or after ``since`` 00:00."""
+    return activity.where(
+        label("event_name").isin(cfg.router_call_event, cfg.web_lead_event)
+        & (F.col("event_ts") >= midnight(since))
+        & F.col("user_id").isNotNull()
+    ).select("user_id")
+
+
 def lead_takers(activity: DataFrame, since, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct user ids with a web lead or router call at or after ``since`` 00:00."""
-    return (
-        activity.where(
-            label("event_name").isin(cfg.router_call_event, cfg.web_lead_event)
-            & (F.col("event_ts") >= midnight(since))
-            & F.col("user_id").isNotNull()
-        )
-        .select("user_id")
-        .distinct()
-    )
+    return lead_events(activity, since, cfg).distinct()
 
 
 def team_headcount(activity: DataFrame, agents: DataFrame, period: ReportPeriod,

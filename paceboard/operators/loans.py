@@ -92,40 +92,21 @@ def mtd_production_other(loans: DataFrame, agents: DataFrame, period: ReportPeri
 
 def pullthrough_cohort(loans: DataFrame, agents: DataFrame, period: ReportPeriod,
                        kind: str = "core", cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Pre-process cohort and its fundings per Plus-division agent, as the scorecard counts them.
-
-    The rule is that of a self-join of loans on agent and loan number: a loan
-    number with k rows, f of them funded and m of them in the cohort adds m*k
-    to the cohort and m*f to the fundings; a row with no loan number adds 1
-    and 0. Instead of a self-join this aggregates per (agent, loan number) and multiplies, and
-    only loan numbers with a cohort row are looked up again (a semi-join).
-    """
-    keyed = loans.select(
-        key_form("employee_code").alias("employee_code"), "loan_id", "program",
-        "pre_process_ts", "funded_ts",
+    """Pre-process cohort and its fundings per Plus-division agent, as the scorecard counts them."""
+    suffix = {"core": "", "other": "_other"}[kind]
+    columns = [f"preip_cohort{suffix}", f"funded_since{suffix}"]
+    return (
+        plus_cohorts(loans, agents, period, cfg)
+        .where(F.col(columns[0]).isNotNull())
+        .select("employee_code", *columns)
     )
+
+
+def plus_cohorts(loans: DataFrame, agents: DataFrame, period: ReportPeriod,
+                 cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Core and other cohorts side by side, one row per Plus-division agent with either."""
     scope = agents.where(F.col("plus_scope")).select("employee_code")
-    in_window = F.col("pre_process_ts").between(midnight(period.cohort_start), midnight(period.cohort_end))
-    cohort = (
-        keyed.where(_program_test(kind, cfg) & in_window)
-        .groupBy("employee_code", "loan_id")
-        .agg(F.count(F.lit(1)).alias("m"))
-        .join(scope, "employee_code", "left_semi")
-    )
-    numbered = cohort.where(F.col("loan_id").isNotNull()).select("employee_code", "loan_id")
-    all_rows = (
-        keyed.where(F.col("loan_id").isNotNull())
-        .join(numbered, ["employee_code", "loan_id"], "left_semi")
-        .groupBy("employee_code", "loan_id")
-        .agg(F.count(F.lit(1)).alias("k"), F.count("funded_ts").alias("f"))
-    )
-    per_loan = cohort.join(all_rows, ["employee_code", "loan_id"], "left")
-    no_id = F.col("loan_id").isNull()
-    suffix = "" if kind == "core" else "_other"
-    return per_loan.groupBy("employee_code").agg(
-        F.sum(F.when(no_id, F.col("m")).otherwise(F.col("m") * F.col("k"))).alias(f"preip_cohort{suffix}"),
-        F.sum(F.when(no_id, F.lit(0)).otherwise(F.col("m") * F.col("f"))).alias(f"funded_since{suffix}"),
-    )
+    return agent_cohort_measures(loans, period, cfg).join(scope, "employee_code", "left_semi")
 
 
 def open_core_rows(loans: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -254,30 +235,29 @@ def agent_loan_measures(loans: DataFrame, period: ReportPeriod, cfg: ReportConfi
 
 
 def agent_cohort_measures(loans: DataFrame, period: ReportPeriod, cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Core and other pre-process cohorts per code in one pass (see ``pullthrough_cohort``).
+    """Core and other pre-process cohorts per code, each with the fundings since.
 
-    The cohort rows (a pushed-down window on pre_process_ts) are aggregated
-    per (code, loan number) once, then left-joined to all rows of the extract
-    on (code, loan number) to count k and f; a cohort row without a loan
-    number matches nothing and so adds m and 0. The four counts are null for a code without a
-    qualifying row of that kind.
+    The rule is that of a self-join of loans on agent and loan number: a loan
+    number with k rows, f of them funded and m of them in the cohort adds m*k
+    to the cohort and m*f to the fundings; a row with no loan number adds 1
+    and 0. One aggregation per (code, loan number) yields m, k and f, so
+    nothing is joined. Only loan numbers between the cohort's smallest and
+    largest can matter; numbers rise with application time, so that range
+    leaves out most of a long history. The four counts are null for a code
+    without a qualifying row of that kind.
     """
-    keyed = loans.select(
-        key_form("employee_code").alias("employee_code"), "loan_id", "program", "pre_process_ts", "funded_ts")
     in_window = F.col("pre_process_ts").between(midnight(period.cohort_start), midnight(period.cohort_end))
     core, other = is_core_program("program", cfg), is_other_program("program", cfg)
-    cohort = (
-        keyed.where(in_window & (core | other))
-        .groupBy("employee_code", "loan_id")
-        .agg(F.count_if(core).alias("m_core"), F.count_if(other).alias("m_other"))
+    in_cohort = in_window & (core | other)
+    # Two numbers, read at once so that the next scan can skip files by them.
+    first, last = loans.where(in_cohort).agg(F.min("loan_id"), F.max("loan_id")).first()
+    per_loan = (
+        loans.where(F.col("loan_id").between(first, last) | (F.col("loan_id").isNull() & in_cohort))
+        .groupBy(key_form("employee_code").alias("employee_code"), "loan_id")
+        .agg(F.count_if(in_window & core).alias("m_core"), F.count_if(in_window & other).alias("m_other"),
+             F.count(F.lit(1)).alias("k"), F.count("funded_ts").alias("f"))
+        .where((F.col("m_core") > 0) | (F.col("m_other") > 0))
     )
-    rows = keyed.where(F.col("loan_id").isNotNull()).select(
-        F.col("employee_code").alias("_code"), F.col("loan_id").alias("_loan"), "funded_ts")
-    matched = cohort.join(
-        rows, (cohort["employee_code"] == rows["_code"]) & (cohort["loan_id"] == rows["_loan"]), "left")
-    per_loan = matched.groupBy("employee_code", "loan_id").agg(
-        F.max("m_core").alias("m_core"), F.max("m_other").alias("m_other"),
-        F.count("_loan").alias("k"), F.count("funded_ts").alias("f"))
     no_id = F.col("loan_id").isNull()
 
     def sums(m):

@@ -44,10 +44,11 @@ def _match(rows: DataFrame, targets: DataFrame, on: list[str]) -> DataFrame:
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, bucket_width: float,
-                 alias: str = "median") -> DataFrame:
+                 alias: str = "median", copies: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group of ``keys``: the middle value, or the
     mean of the two middle values. Null values are ignored; groups with no
-    non-null value are absent.
+    non-null value are absent. A row counts as often as its ``copies`` column says,
+    once without one.
 
     Two aggregation passes find each middle position: counts per bucket of
     ``bucket_width`` locate the bucket holding it, then counts per exact value
@@ -58,11 +59,12 @@ def exact_median(df: DataFrame, keys: list[str], value: str, bucket_width: float
     choose a width small next to the spread of the values.
     """
     width = float(bucket_width)
-    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    rows = df.where(F.col(value).isNotNull()).select(
+        *keys, F.col(value).cast("double").alias("_v"), (F.col(copies) if copies else F.lit(1)).cast("bigint").alias("_w"))
     rows = rows.withColumn("_b", F.floor(F.col("_v") / F.lit(width)))
 
     # Pass 1: buckets. Each group asks for two positions, lo and hi (equal when n is odd).
-    buckets = _locate(rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")), keys, "_b")
+    buckets = _locate(rows.groupBy(*keys, "_b").agg(F.sum("_w").alias("_c")), keys, "_b")
     buckets = buckets.withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys)))
     positions = buckets.select(
         *keys, "_b", "_c", "_before",
@@ -76,7 +78,7 @@ def exact_median(df: DataFrame, keys: list[str], value: str, bucket_width: float
 
     # Pass 2: exact values inside the located bucket.
     in_bucket = _match(rows, located, keys + ["_b"])
-    values = _locate(in_bucket.groupBy(*keys, "_kind", "_rank", "_v").agg(F.count(F.lit(1)).alias("_c")),
+    values = _locate(in_bucket.groupBy(*keys, "_kind", "_rank", "_v").agg(F.sum("_w").alias("_c")),
                      keys + ["_kind"], "_v")
     picked = values.where((F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_c")))
     return picked.groupBy(*keys).agg(

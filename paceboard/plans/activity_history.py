@@ -108,9 +108,8 @@ def lead_response_time(activity: DataFrame, cfg=DEFAULT_CONFIG, response_days: i
     * a pull later on the lead's own day is found by a window over that day's
       leads and pulls;
     * a pull on a later day is the first pull of one of the next
-      ``response_days`` days: each distinct lead time is joined to the
-      per-day first pulls of those days (an equi-join on code and day), and
-      the earliest one still inside the response window wins.
+      ``response_days`` days. A window over one row per code and day finds the
+      earliest of those, and each lead takes it if it is still in time.
 
     Repeated leads are counted once per copy.
     """
@@ -136,20 +135,19 @@ def lead_response_time(activity: DataFrame, cfg=DEFAULT_CONFIG, response_days: i
         .select("employee_code", "_day", "event_ts", "_copies", "_same_day")
     )
 
-    # Later days: the first pull of each of the next response_days days.
-    first_pull = pulls.groupBy("employee_code", F.col("_day").alias("_pull_day")).agg(
-        F.min("event_ts").alias("_first_pull"))
-    horizon = F.col("event_ts") + F.expr(f"INTERVAL {int(response_days)} DAYS")
+    # Later days: the earliest pull of the next response_days days, on one row per code and day.
+    day_number = F.datediff(F.col("_day"), F.lit(dt.date(1970, 1, 1)))
+    next_days = Window.partitionBy("employee_code").orderBy("_number").rangeBetween(1, int(response_days))
     later = (
-        leads.select("employee_code", "_day", "event_ts",
-                     F.explode(F.sequence(F.lit(1), F.lit(int(response_days)))).alias("_offset"))
-        .withColumn("_pull_day", F.date_add(F.col("_day"), F.col("_offset")))
-        .join(first_pull, ["employee_code", "_pull_day"], "inner")
-        .where(F.col("_first_pull") < horizon)
-        .groupBy("employee_code", "_day", "event_ts").agg(F.min("_first_pull").alias("_later"))
+        rows.groupBy("employee_code", "_day").agg(F.min(F.when(F.col("_kind") == 1, F.col("event_ts"))).alias("_first_pull"))
+        .withColumn("_number", day_number)
+        .select("employee_code", "_day", F.min("_first_pull").over(next_days).alias("_next_pull"))
+        .where(F.col("_next_pull").isNotNull())
     )
+    horizon = F.col("event_ts") + F.expr(f"INTERVAL {int(response_days)} DAYS")
     answered = (
-        same_day.join(later, ["employee_code", "_day", "event_ts"], "left")
+        same_day.join(later, ["employee_code", "_day"], "left")
+        .withColumn("_later", F.when(F.col("_next_pull") < horizon, F.col("_next_pull")))
         .withColumn("_pull_ts", F.coalesce(F.col("_same_day"), F.col("_later")))
         .withColumn("week_start", monday_of(F.col("event_ts")))
         .withColumn("_minutes", micros_between("event_ts", "_pull_ts").cast("double") / 6e7)
@@ -157,10 +155,7 @@ def lead_response_time(activity: DataFrame, cfg=DEFAULT_CONFIG, response_days: i
     counts = answered.groupBy("employee_code", "week_start").agg(
         F.sum("_copies").alias("leads"),
         F.sum(F.when(F.col("_pull_ts").isNotNull(), F.col("_copies")).otherwise(F.lit(0))).alias("answered"))
-    per_copy = answered.where(F.col("_pull_ts").isNotNull()).select(
-        "employee_code", "week_start", "_minutes",
-        F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
-    median = exact_median(per_copy, ["employee_code", "week_start"], "_minutes", 60.0, "median_minutes")
+    median = exact_median(answered, ["employee_code", "week_start"], "_minutes", 60.0, "median_minutes", "_copies")
     return null_safe_join(counts, median, ["employee_code", "week_start"], "left").select(
         "employee_code", "week_start", "leads", "answered", "median_minutes")
 
@@ -185,10 +180,11 @@ def approx_team_headcount(activity: DataFrame, agents: DataFrame, period: Report
                           rsd: float = 0.01, cfg=DEFAULT_CONFIG) -> DataFrame:
     """Team headcount estimated with HyperLogLog++ sketches (relative error ``rsd``).
 
-    The candidates who took a lead are reduced to one sketch per team.
+    Lead events meet the short list of candidates and go straight into one
+    sketch per team; distinct users are never listed.
     """
     candidates = agents.where(F.col("active") & F.col("plus_scope")).select("user_id", "team")
-    counted = candidates.join(act.lead_takers(activity, period.week_start, cfg), "user_id", "left_semi")
+    counted = act.lead_events(activity, period.week_start, cfg).join(candidates, "user_id", "inner")
     return counted.groupBy(label("team").alias("team")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("headcount_estimate"))
 

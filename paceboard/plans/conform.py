@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paceboard.operators import loans as ln
 from paceboard.operators import phone as ph
 from paceboard.operators.roster import conform_roster
+from paceboard.plans.loan_state import stored_current_state
 from paceboard.sources.readers import Sources
 from paceboard.sources.sinks import write_new_table
 from paceboard.sources.store import new_run_id, source_store
@@ -39,11 +40,8 @@ def loans_conform_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def loans_current_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the current state keyed by loan number and the quarantine of conflicts."""
-    run = _run_dir(spark, source_dir)
-    state = ln.current_state(Sources(spark, source_dir).loans)
-    write_new_table(state.quarantine, f"{run}/loans_quarantine")
-    return write_new_table(state.current, f"{run}/loans_current")
+    """The stored current state keyed by loan number; conflicts and null numbers are quarantined."""
+    return stored_current_state(spark, source_dir)
 
 
 def phone_daily_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paceboard.functions.calendar import midnight, to_date
 from paceboard.functions.keys import key_form, program_class
 from paceboard.operators import loans as ln
-from paceboard.sources.readers import Sources
+from paceboard.plans.loan_state import stored_current_state
 
 FORECAST_AS_OF = "2025-12-15"
 CELL = ["_stage", "_age_bucket", "_class"]
@@ -112,5 +112,5 @@ def funding_forecast(current: DataFrame, as_of=FORECAST_AS_OF, horizon_days: int
 
 
 def funding_forecast_job(spark, source_dir, as_of=FORECAST_AS_OF) -> DataFrame:
-    current = ln.current_state(Sources(spark, source_dir).loans).current
+    current = stored_current_state(spark, source_dir)
     return funding_forecast(current, as_of)

@@ -14,16 +14,13 @@ from paceboard.functions.calendar import micros_between, to_date
 from paceboard.functions.keys import is_core_program, key_form, program_class
 from paceboard.operators import loans as ln
 from paceboard.operators.stats import exact_median, null_safe_join
+from paceboard.plans.loan_state import stored_current_state
 from paceboard.sources.readers import Sources
 
 SECONDS_PER_DAY = 86400.0
 OPEN_LOAN_AS_OF = "2026-02-02"
 
 
-def _current(spark, source_dir) -> DataFrame:
-    return ln.current_state(Sources(spark, source_dir).loans).current
-
-
 def funding_days(current: DataFrame) -> DataFrame:
     """Days from application to funding, with fractions, for funded loans in order."""
     micros = micros_between("application_ts", "funded_ts")
@@ -186,31 +183,31 @@ def loan_program_mix(loans: DataFrame) -> DataFrame:
 
 
 def milestone_cycle_times_job(spark, source_dir) -> DataFrame:
-    return milestone_cycle_times(_current(spark, source_dir))
+    return milestone_cycle_times(stored_current_state(spark, source_dir))
 
 
 def cycle_time_quantiles_approx_job(spark, source_dir) -> DataFrame:
-    return cycle_time_quantiles_approx(_current(spark, source_dir))
+    return cycle_time_quantiles_approx(stored_current_state(spark, source_dir))
 
 
 def opt_out_rate_job(spark, source_dir) -> DataFrame:
-    return opt_out_rate(_current(spark, source_dir))
+    return opt_out_rate(stored_current_state(spark, source_dir))
 
 
 def open_loan_aging_job(spark, source_dir, as_of=OPEN_LOAN_AS_OF) -> DataFrame:
-    return open_loan_aging(_current(spark, source_dir), as_of)
+    return open_loan_aging(stored_current_state(spark, source_dir), as_of)
 
 
 def loan_funnel_by_month_job(spark, source_dir) -> DataFrame:
-    return loan_funnel_by_month(_current(spark, source_dir))
+    return loan_funnel_by_month(stored_current_state(spark, source_dir))
 
 
 def pullthrough_by_cohort_month_job(spark, source_dir) -> DataFrame:
-    return pullthrough_by_cohort_month(_current(spark, source_dir))
+    return pullthrough_by_cohort_month(stored_current_state(spark, source_dir))
 
 
 def loan_status_job(spark, source_dir, as_of=OPEN_LOAN_AS_OF) -> DataFrame:
-    return loan_status(_current(spark, source_dir), as_of)
+    return loan_status(stored_current_state(spark, source_dir), as_of)
 
 
 def monthly_production_history_job(spark, source_dir) -> DataFrame:

@@ -15,25 +15,31 @@ from paceboard.operators.loans import LOAN_COLUMNS
 from paceboard.sources.readers import Sources
 
 
-def _stack(frames: list[DataFrame], names: list[str]) -> DataFrame:
-    """One (check, rows) row per name; ``frames[i]`` is a one-row aggregate holding column ``names[i]``.
+def _checks(*frames: DataFrame) -> DataFrame:
+    """One (check, rows) row per column of the one-row ``frames``, named after the column.
 
     A global aggregate has exactly one row whatever its input, so every check
-    is always present. The one-row frames are stacked with a union, never
-    joined; each reads its table on its own.
+    is always present. Each frame is computed once, however many checks it holds.
     """
     rows = [
-        frame.select(F.lit(name).alias("check"), F.col(f"`{name}`").cast("bigint").alias("rows"))
-        for frame, name in zip(frames, names)
+        frame.select(F.explode(F.array(*[
+            F.struct(F.lit(name).alias("check"), F.coalesce(F.col(f"`{name}`"), F.lit(0)).cast("bigint").alias("rows"))
+            for name in frame.columns
+        ])).alias("_c")).select("_c.check", "_c.rows")
+        for frame in frames
     ]
-    return reduce(lambda a, b: a.unionByName(b), rows)
+    return reduce(DataFrame.unionByName, rows)
+
+
+def _repeated_rows(rows: DataFrame) -> DataFrame:
+    """How many rows repeat an earlier row in every column."""
+    return rows.groupBy(*rows.columns).agg((F.count(F.lit(1)) - 1).alias("_extra")).agg(
+        F.sum("_extra").alias("repeated rows"))
 
 
 def roster_quality_report(roster: DataFrame, targets: DataFrame, cfg=DEFAULT_CONFIG) -> DataFrame:
     conformed = conform_roster(roster, cfg)
     agents = conformed.agents
-    total = roster.agg(F.count(F.lit(1)).alias("_n"))
-    distinct = roster.select(*ROSTER_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("_d"))
     conflicting = conformed.quarantine.agg(F.count_distinct("employee_key").alias("conflicting codes"))
     ext_share = Window.partitionBy("extension")
     shared = agents.where(F.col("extension").isNotNull()).withColumn(
@@ -49,30 +55,27 @@ def roster_quality_report(roster: DataFrame, targets: DataFrame, cfg=DEFAULT_CON
         F.count_if(F.col("division").isNull()).alias("null division"),
         F.count_if(F.col("extension").isNull()).alias("null extension"),
     )
-    repeated = total.unionByName(distinct.select(F.negative("_d").alias("_n"))).agg(
-        F.sum("_n").alias("repeated rows"))
-    names = ["repeated rows", "conflicting codes", "null last name", "null team", "null division",
-             "null extension", "shared extension", "division without targets"]
-    frames = [repeated, conflicting, nulls, nulls, nulls, nulls, shared, no_targets]
-    return _stack(frames, names)
+    return _checks(_repeated_rows(roster.select(*ROSTER_COLUMNS)), conflicting, nulls, shared, no_targets)
 
 
 def loans_quality_report(loans: DataFrame, roster: DataFrame, cfg=DEFAULT_CONFIG) -> DataFrame:
     agents = conform_roster(roster, cfg).agents.select(F.col("employee_code").alias("_known"))
     keyed = loans.select(*LOAN_COLUMNS).withColumn("_key", key_form("employee_code"))
-    row_counts = (
-        keyed.join(agents, keyed["_key"] == agents["_known"], "left")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.count_if(F.col("loan_id").isNull()).alias("null loan_id"),
-            F.count_if(F.col("employee_code").isNull()).alias("null employee_code"),
-            F.count_if(F.col("program").isNull()).alias("null program"),
-            F.count_if(F.col("application_ts").isNull()).alias("null application_ts"),
-            F.count_if(F.col("_key").isNotNull() & F.col("_known").isNull()).alias("unknown employee_code"),
-            F.count_if(F.col("funded_ts") < F.col("approved_ts")).alias("funded before approved"),
-        )
-    )
-    distinct = loans.select(*LOAN_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("_d"))
+    # Counted per code before the roster is asked, so a busy code is one row of the join.
+    defects = {
+        "null loan_id": F.col("loan_id").isNull(),
+        "null employee_code": F.col("employee_code").isNull(),
+        "null program": F.col("program").isNull(),
+        "null application_ts": F.col("application_ts").isNull(),
+        "unknown employee_code": F.col("_key").isNotNull(),
+        "funded before approved": F.col("funded_ts") < F.col("approved_ts"),
+    }
+    per_code = keyed.groupBy("_key").agg(*[F.count_if(test).alias(name) for name, test in defects.items()])
+    known = F.col("_known").isNotNull()
+    row_checks = per_code.join(agents, per_code["_key"] == agents["_known"], "left").agg(*[
+        F.sum(F.when(known, 0).otherwise(F.col(name)) if name == "unknown employee_code" else F.col(name)).alias(name)
+        for name in defects
+    ])
     repeated_ids = (
         loans.where(F.col("loan_id").isNotNull()).groupBy("loan_id").count()
         .agg(F.count_if(F.col("count") > 1).alias("repeated loan_id"))
@@ -82,13 +85,7 @@ def loans_quality_report(loans: DataFrame, roster: DataFrame, cfg=DEFAULT_CONFIG
         .groupBy("_key", "application_ts").agg(F.count_distinct("loan_id").alias("_ids"))
         .agg(F.count_if(F.col("_ids") > 1).alias("shared application time"))
     )
-    repeated = row_counts.select("_n").unionByName(distinct.select(F.negative("_d").alias("_n"))).agg(
-        F.sum("_n").alias("repeated rows"))
-    names = ["null loan_id", "null employee_code", "null program", "null application_ts",
-             "unknown employee_code", "funded before approved", "repeated rows", "repeated loan_id",
-             "shared application time"]
-    frames = [row_counts] * 6 + [repeated, repeated_ids, shared_time]
-    return _stack(frames, names)
+    return _checks(row_checks, _repeated_rows(loans.select(*LOAN_COLUMNS)), repeated_ids, shared_time)
 
 
 def loan_duplicates(loans: DataFrame) -> DataFrame:

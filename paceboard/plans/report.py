@@ -48,8 +48,7 @@ def scorecard_from(src: Sources, period: ReportPeriod, cfg: ReportConfig = DEFAU
     opt-outs; one pass serves both cohorts; and the final per-agent
     aggregation grades all three metrics, so no fact is scanned twice. Every right side of the final left joins is at agent (or
     team) grain, so the joins never multiply spine rows and Spark can
-    broadcast them under its size threshold. The conformed roster is small
-    next to the facts and feeds four branches, so it is cached once.
+    broadcast them under its size threshold.
     """
     agents = agents_of(src.roster, cfg)
     weekly = act.weekly_lead_activity(src.activity, agents, period, cfg)
@@ -156,13 +155,10 @@ def pullthrough_rate_job(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Core and other pull-through side by side; a rate is null for a missing or empty cohort."""
     src = Sources(spark, source_dir)
     agents, period = agents_of(src.roster), _period(as_of)
-    core = ln.pullthrough_cohort(src.loans, agents, period, "core")
-    other = ln.pullthrough_cohort(src.loans, agents, period, "other")
-
     def rate(num, den):
         return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
 
-    return core.join(other, "employee_code", "full").select(
+    return ln.plus_cohorts(src.loans, agents, period).select(
         "employee_code", "preip_cohort", "funded_since",
         rate("funded_since", "preip_cohort").alias("rate"),
         "preip_cohort_other", "funded_since_other",

@@ -13,6 +13,7 @@ from paceboard.functions.keys import label
 from paceboard.operators import loans as ln
 from paceboard.operators import targets as tg
 from paceboard.operators.roster import agents_of
+from paceboard.plans.daily_scorecards import scorecards_for_dates
 from paceboard.plans.report import POINT_COLUMNS, scorecard_from
 from paceboard.sources.readers import Sources
 
@@ -65,23 +66,20 @@ def scorecard_exclusions(agents: DataFrame, cfg: ReportConfig = DEFAULT_CONFIG)
     return agents.select("employee_code", "division", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def week_over_week(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """Changes between two scorecards, one row per agent in either."""
-    def side(card, tag):
-        return card.select(
-            "employee_code", F.lit(True).alias(f"_in_{tag}"),
-            *[F.col(c).alias(f"_{c}_{tag}") for c in ("appraisals_week", "outbounds", "funded_month")],
-            total_points().alias(f"_points_{tag}"))
-    joined = side(current, "c").join(side(previous, "p"), "employee_code", "full")
-    change = lambda c: (F.col(f"_{c}_c") - F.col(f"_{c}_p")).cast("bigint")
-    return joined.select(
-        "employee_code",
-        F.coalesce(F.col("_in_c"), F.lit(False)).alias("in_current"),
-        F.coalesce(F.col("_in_p"), F.lit(False)).alias("in_previous"),
-        change("appraisals_week").alias("appraisals_week_change"),
-        change("outbounds").alias("outbounds_change"),
-        change("funded_month").alias("funded_month_change"),
-        change("points").alias("points_change"),
+def week_over_week(cards: DataFrame, as_of: dt.date) -> DataFrame:
+    """Changes from the earlier of two dates' scorecards to that of ``as_of``, one row per agent in either."""
+    now = F.col("as_of") == F.lit(as_of)
+    measures = {"appraisals_week": F.col("appraisals_week"), "outbounds": F.col("outbounds"),
+                "funded_month": F.col("funded_month"), "points": total_points()}
+
+    def change(value):
+        # An agent has at most one row per date; a missing side leaves the change null.
+        return (F.max(F.when(now, value)) - F.max(F.when(~now, value))).cast("bigint")
+
+    return cards.groupBy("employee_code").agg(
+        F.max(now).alias("in_current"),
+        F.max(~now).alias("in_previous"),
+        *[change(value).alias(f"{name}_change") for name, value in measures.items()],
     )
 
 
@@ -113,9 +111,9 @@ def scorecard_exclusions_job(spark, source_dir, excluded_codes=()) -> DataFrame:
 
 def scorecard_week_over_week_job(spark, source_dir, as_of=DEFAULT_AS_OF, excluded_codes=()) -> DataFrame:
     d = to_date(as_of)
-    current = _card(spark, source_dir, d, excluded_codes)
-    previous = _card(spark, source_dir, d - dt.timedelta(days=7), excluded_codes)
-    return week_over_week(current, previous)
+    cfg = DEFAULT_CONFIG.with_excluded_codes(excluded_codes)
+    cards = scorecards_for_dates(Sources(spark, source_dir), [d - dt.timedelta(days=7), d], cfg)
+    return week_over_week(cards, d)
 
 
 def agent_leaderboard_topk(mtd: DataFrame, k: int = 10) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -52,12 +54,39 @@ def write_batch(df: DataFrame, batch_id: int, path: str, *partitions: str) -> No
     )
 
 
+def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+    return spark.read.schema(full).parquet(path) if exists(spark, path) else spark.createDataFrame([], full)
+
+
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batches of a log, without the batch id; empty when nothing was written yet."""
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
-    return spark.read.schema(full).parquet(path).drop("batch_id")
+    return _read_batches(spark, path, schema).drop("batch_id")
+
+
+def _latest(rows: DataFrame, partition: str) -> DataFrame:
+    newest = rows.groupBy(partition).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, [partition, "batch_id"], "left_semi").drop("batch_id")
+
+
+def read_state(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
+    """The rows that ``upsert`` keeps: of each partition, those of the latest batch that touched it."""
+    return _latest(_read_batches(spark, path, schema), partition)
+
+
+def upsert(batch: DataFrame, batch_id: int, path: str, partition: str,
+           merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge a micro-batch into the stored rows of the partitions that it touches.
+
+    ``merge`` reduces stored and new rows, which have the same columns, to one
+    row per key. Each touched partition is written whole; the others stay as
+    they are. A replayed batch starts from what earlier batches stored, so it
+    changes nothing. One partition's merged rows must fit a task.
+    """
+    earlier = _read_batches(batch.sparkSession, path, batch.schema).where(F.col("batch_id") < int(batch_id))
+    stored = _latest(earlier, partition).join(batch.select(partition).distinct(), partition, "left_semi")
+    merged = merge(stored.select(*batch.columns).unionByName(batch))
+    write_batch(merged.repartition(partition), batch_id, path, partition)
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

@@ -14,11 +14,17 @@ from paceboard.config import DEFAULT_CONFIG
 from paceboard.functions.calendar import as_utc_instant, from_utc_instant, monday_of
 from paceboard.functions.keys import key_form, label, trimmed_label
 from paceboard.operators import activity as act
-from paceboard.operators import loans as ln
+from paceboard.operators.loans import LOAN_COLUMNS
 from paceboard.operators.roster import agents_of
 from paceboard.sources.readers import Sources
-from paceboard.sources.store import source_store
-from paceboard.streaming.common import exists, read_log, read_stream, run_available, write_batch
+from paceboard.sources.sinks import write_new_table
+from paceboard.sources.store import new_run_id, source_store
+from paceboard.streaming.common import (
+    exists, read_log, read_state, read_stream, run_available, upsert, write_batch,
+)
+
+LOANS_PER_PARTITION = 1_000_000
+
 
 def _store(spark, source_dir, location, name):
     return location or f"{source_store(spark, source_dir)}/{name}"
@@ -69,53 +75,60 @@ def lead_counts_stream_job(spark: SparkSession, source_dir: str, location: str |
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Weekly lead and action counts per code, kept up to date as events arrive.
 
-    Each batch adds its partial counts per (code, week) to the log; late
-    events add to their own week. The current counts are the log summed.
+    Each batch adds its counts to the stored ones of the weeks it touches, so
+    late events reach their own week.
     """
     store = _store(spark, source_dir, location, "lead_counts_stream")
     events = read_stream(spark, source_dir, "activity", max_files_per_trigger).where(
         F.col("activity_date").isNotNull()).withColumn("event_day", F.col("event_ts").cast("date"))
-    log, seen = f"{store}/log", f"{store}/events"
+    counts, seen = f"{store}/counts", f"{store}/events"
     keys = [key_form("employee_code").alias("employee_code"), monday_of(F.col("activity_date")).alias("week_start")]
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("employee_code", "week_start").agg(*[F.sum(c).alias(c) for c in act.LEAD_MEASURES])
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_events(batch, batch_id, seen).persist()
         write_batch(fresh.select("event_day", "event_id"), batch_id, seen, "event_day")
-        write_batch(fresh.groupBy(*keys).agg(*act.lead_measures()), batch_id, log)
+        upsert(fresh.groupBy(*keys).agg(*act.lead_measures()), batch_id, counts, "week_start", add_up)
         fresh.unpersist()
 
     run_available(events.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
     schema = spark.createDataFrame([], events.schema).groupBy(*keys).agg(*act.lead_measures()).schema
-    return read_log(spark, log, schema).groupBy("employee_code", "week_start").agg(
-        *[F.sum(c).alias(c) for c in act.LEAD_MEASURES])
+    return read_state(spark, counts, schema, "week_start").select("employee_code", "week_start", *act.LEAD_MEASURES)
 
 
 def phone_counts_stream_job(spark: SparkSession, source_dir: str, location: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily phone counters per extension, updated as snapshots arrive.
 
-    Per batch and (extension, day) the log keeps the largest count, the row
-    count, the latest read and the set of names; merging takes the max, the
-    sum, the max and the union, which no batch split can change.
+    A stored row holds the largest count, the number of snapshots, the latest
+    read and the set of names. A batch merges into the days it touches by max,
+    sum, max and union, which no batch split can change.
     """
     store = _store(spark, source_dir, location, "phone_counts_stream")
     snaps = read_stream(spark, source_dir, "phone_snapshots", max_files_per_trigger)
-    log = f"{store}/log"
+    counts = f"{store}/counts"
 
     def partial(df: DataFrame) -> DataFrame:
         return df.groupBy("extension", "call_date").agg(
             F.max("outbound_count").alias("outbounds"), F.count(F.lit(1)).alias("snapshots"),
             F.max("snapshot_ts").alias("last_snapshot_ts"), F.collect_set("agent_name").alias("names"))
 
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("extension", "call_date").agg(
+            F.max("outbounds").alias("outbounds"), F.sum("snapshots").alias("snapshots"),
+            F.max("last_snapshot_ts").alias("last_snapshot_ts"),
+            F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"))
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(partial(batch), batch_id, log)
+        upsert(partial(batch), batch_id, counts, "call_date", merge)
 
     run_available(snaps.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
     schema = partial(spark.createDataFrame([], snaps.schema)).schema
-    return read_log(spark, log, schema).groupBy("extension", "call_date").agg(
-        F.max("outbounds").alias("outbounds"), F.sum("snapshots").alias("snapshots"),
-        F.max("last_snapshot_ts").alias("last_snapshot_ts"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("names")))).cast("bigint").alias("phone_names"))
+    return read_state(spark, counts, schema, "call_date").select(
+        "extension", "call_date", "outbounds", "snapshots", "last_snapshot_ts",
+        F.size("names").cast("bigint").alias("phone_names"))
 
 
 def headcount_stream_job(spark: SparkSession, source_dir: str, location: str | None = None,
@@ -155,19 +168,40 @@ def loans_state_stream_job(spark: SparkSession, source_dir: str, location: str |
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Current state per loan number as loan versions arrive, latest extract wins.
 
-    Each batch appends its distinct versions to the log; the current state
-    (latest version per loan, conflicts and null ids quarantined) is merged
-    on read, so batch order, split and replays cannot change it.
+    A stored row holds a loan's latest version and a hash of every version
+    seen, so repeats count once. Two different latest versions are both kept
+    until a later one settles the loan; until then it is quarantined and has no
+    row in the result. Batches merge into the ranges of loan numbers they
+    touch, and neither their order nor a replay changes the result.
     """
     store = _store(spark, source_dir, location, "loans_state_stream")
-    versions = read_stream(spark, source_dir, "loans", max_files_per_trigger)
-    log = f"{store}/log"
+    versions = read_stream(spark, source_dir, "loans", max_files_per_trigger).select(*LOAN_COLUMNS)
+    state, unnumbered = f"{store}/state", f"{store}/quarantine/unnumbered"
+
+    def shaped(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("loan_id").isNotNull()).select(
+            F.expr(f"loan_id div {LOANS_PER_PARTITION}").alias("loan_range"), "loan_id", "updated_ts",
+            F.array(F.struct(*LOAN_COLUMNS)).alias("latest"), F.array(F.xxhash64(*LOAN_COLUMNS)).alias("seen"))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        per_loan = rows.groupBy("loan_range", "loan_id").agg(
+            F.max("updated_ts").alias("updated_ts"),
+            F.array_distinct(F.flatten(F.collect_list("latest"))).alias("latest"),
+            F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
+        return per_loan.withColumn(
+            "latest", F.filter("latest", lambda row: row["updated_ts"] == F.col("updated_ts")))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(), batch_id, log)
+        once = batch.dropDuplicates()
+        write_batch(once.where(F.col("loan_id").isNull()), batch_id, unnumbered)
+        upsert(shaped(once), batch_id, state, "loan_range", merge)
 
     run_available(versions.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
-    return ln.current_state(read_log(spark, log, versions.schema)).current
+    loans = read_state(spark, state, shaped(spark.createDataFrame([], versions.schema)).schema, "loan_range")
+    write_new_table(loans.where(F.size("latest") > 1).select(F.inline("latest")),
+                    f"{store}/quarantine/conflicts/{new_run_id()}")
+    return loans.where(F.size("latest") == 1).select(
+        *[F.col("latest")[0][c].alias(c) for c in LOAN_COLUMNS], F.size("seen").cast("bigint").alias("versions"))
 
 
 def late_event_watermark_stream_job(spark: SparkSession, source_dir: str, location: str | None = None,

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
-from paceboard.plans import activity_history, loan_history, report
+from paceboard.functions.calendar import ReportPeriod
+from paceboard.operators.loans import agent_cohort_measures
+from paceboard.plans import activity_history, loan_history, quality, report
+from paceboard.sources.readers import Sources
 
 
 def _plan(df) -> str:
@@ -103,3 +106,15 @@ def test_scorecard_reads_each_fact_table_few_times(spark, sample):
     assert counts.get("loans", 0) <= 3
     assert counts.get("activity", 0) <= 2
     assert counts.get("phone_snapshots", 0) == 1 and counts.get("talk_daily", 0) == 1
+
+
+def test_loans_quality_report_reads_the_extract_at_most_four_times(spark, sample):
+    import re
+
+    plan = _plan(quality.loans_quality_report_job(spark, sample))
+    assert len(re.findall(r"FileScan parquet [^\n]*?/loans\.parquet", plan)) <= 4
+
+
+def test_cohorts_need_no_join_against_the_extract(spark, sample):
+    loans = Sources(spark, sample).loans
+    assert "Join" not in _plan(agent_cohort_measures(loans, ReportPeriod.for_date("2026-01-22")))
