@@ -104,12 +104,15 @@ def document_sketches(docs: DataFrame) -> DataFrame:
         read, "doc_id long, n_shingles long, set_key binary, sketch binary")
 
 
-def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` that share a band of registers, each with one member of the band.
+def candidate_pairs(distinct: DataFrame, space: Workspace) -> DataFrame:
+    """Pairs ``a, b`` that share a band of registers, each with one of two members of the band.
 
     Takes ``doc_id, sketch`` of different sets. A band's members are all paired
-    with the same one, chosen by a hash that differs from band to band. So a large
-    group costs one pair per member and band, and its members meet many others.
+    with a member chosen by a hash that differs from band to band, and with the
+    one that meets the most documents in all its bands. In a large group of edited
+    copies, that one is closest to the text they come from, so that copies too far
+    from each other still meet a document they are linked with. A large group
+    costs two pairs per member and band.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +127,12 @@ def candidate_pairs(distinct: DataFrame) -> DataFrame:
                 yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(at)), "band": pa.array(keys[bands.any(axis=2)].view(np.int64))})
 
     banded = distinct.select("doc_id", "sketch").mapInArrow(read, "doc_id long, band long")
-    centre = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band").alias("h"), "doc_id"))["doc_id"].alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return banded.join(centre, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    chosen = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band").alias("h"), "doc_id"))["doc_id"].alias("b"), F.count("*").alias("n")).where("n > 1")
+    shared = space.save(banded.join(chosen, "band"), "shared-bands")
+    met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    closest = shared.select("doc_id", "band").join(met, "doc_id").groupBy("band").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("b"))
+    pairs = shared.select("doc_id", "b").unionByName(shared.select("doc_id", "band").join(closest, "band").select("doc_id", "b"))
+    return pairs.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
 
 
 def _compare(pairs: DataFrame, column: str, score, threshold: float) -> DataFrame:
@@ -194,7 +201,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     space = Workspace(docs.sparkSession)
     all_docs = space.save(document_sketches(docs), "sketches")
     classes = space.save(all_docs.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "sketch")).alias("first")).select("set_key", "first.*"), "classes")
-    pairs = candidate_pairs(classes)
+    pairs = candidate_pairs(classes, space)
     likely = space.save(_compare(_beside(pairs, classes, "sketch"), "similarity", _estimates, DOUBTFUL), "likely-pairs")
     sets = space.save(_full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "full-sets")
 
