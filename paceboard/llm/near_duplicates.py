@@ -127,10 +127,12 @@ def candidate_pairs(distinct: DataFrame, space: Workspace) -> DataFrame:
                 yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(at)), "band": pa.array(keys[bands.any(axis=2)].view(np.int64))})
 
     banded = distinct.select("doc_id", "sketch").mapInArrow(read, "doc_id long, band long")
+    # Both choices are stored before they are joined: then Spark can split the join of a band that a third of all documents share.
     chosen = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band").alias("h"), "doc_id"))["doc_id"].alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = space.save(banded.join(chosen, "band"), "shared-bands")
+    shared = space.save(banded.join(space.save(chosen, "bands"), "band"), "band-members")
     met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
     closest = shared.select("doc_id", "band").join(met, "doc_id").groupBy("band").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("b"))
+    closest = space.save(closest, "central-members")
     pairs = shared.select("doc_id", "b").unionByName(shared.select("doc_id", "band").join(closest, "band").select("doc_id", "b"))
     return pairs.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
 
