@@ -162,7 +162,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         theirs, told_state = theirs[order], told_state[order]
         at = np.minimum(np.searchsorted(theirs, mine), max(len(theirs) - 1, 0))
         state = np.where(theirs[at] == mine, told_state[at], -1) if len(theirs) else np.full(len(mine), -1)
-        # Equal windows of this piece: the smallest document speaks for them, the others are settled here.
+        # Equal windows of this piece: the smallest document sends all its own, as an earlier one may lie elsewhere; the others are settled here.
         ids = np.asarray(piece.column("doc_id"))
         hashed = np.flatnonzero(state == HASH)
         windows = spread(first[hashed], last[hashed] - first[hashed] + 1)
@@ -170,8 +170,6 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = spans.hash(windows, windows + LENGTH)
         order = np.lexsort((ids[holder], hashes))
         new = np.concatenate([[True], np.diff(hashes[order]) != 0])[:len(order)]
-        speaks = np.zeros(len(order), dtype=bool)
-        speaks[order[new]] = True
         settled = np.zeros(len(order), dtype=bool)
         settled[order] = ids[holder[order]] > ids[holder[order[new]]][np.cumsum(new) - 1]
         runs = _runs(windows[settled], holder[settled])
@@ -180,24 +178,29 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_spans = np.stack([np.concatenate([first[held], runs[1]]), np.concatenate([last[held], runs[2]]) + LENGTH], axis=1)
         order = np.argsort(held_text, kind="stable")
         held_text, held_spans = held_text[order], held_spans[order]
-        windows, holder, hashes = windows[speaks], holder[speaks], hashes[speaks].view(np.int64)
+        # A window goes out once, with all places where its document has it.
+        windows, holder, hashes = windows[~settled], holder[~settled], hashes[~settled].view(np.int64)
+        order = np.lexsort((hashes, holder))
+        windows, holder, hashes = windows[order], holder[order], hashes[order]
+        begins = np.flatnonzero(np.concatenate([[True], (np.diff(hashes) != 0) | (np.diff(holder) != 0)])[:len(hashes)])
+        ends, places = np.append(begins[1:], len(hashes)), (windows - bounds[holder]).tolist()
         sort = np.flatnonzero(state == SORT)
         cuts = lambda owner: np.searchsorted(owner, np.arange(piece.num_rows + 1))
-        of_held, of_sort, of_window = cuts(held_text), cuts(text[sort]), cuts(holder)
+        of_held, of_sort, of_window = cuts(held_text), cuts(text[sort]), cuts(holder[begins])
         rows = []
         for i, doc_id in enumerate(ids.tolist()):
             base, own, wide = bounds[i], sort[of_sort[i]:of_sort[i + 1]], slice(of_window[i], of_window[i + 1])
             rows.append({
                 "doc_id": doc_id, "held": (held_spans[of_held[i]:of_held[i + 1]] - base).astype("<i8").tobytes(),
                 "blocks": [{"anchor": int(a), "start": int(b - base), "bytes": data[b:e + LENGTH].tobytes()} for a, b, e in zip(anchor[own].view(np.int64), first[own], last[own])],
-                "windows": [{"hash": int(h), "start": int(w)} for h, w in zip(hashes[wide], windows[wide] - base)],
+                "windows": [{"hash": h, "starts": places[b:e]} for h, b, e in zip(hashes[begins[wide]].tolist(), begins[wide].tolist(), ends[wide].tolist())],
             })
         yield pa.RecordBatch.from_pylist(rows, schema=CUT)
 
 
 CUT = pa.schema([("doc_id", pa.int64()), ("held", pa.binary()), ("blocks", pa.list_(pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("bytes", pa.binary())]))),
-                 ("windows", pa.list_(pa.struct([("hash", pa.int64()), ("start", pa.int64())])))])
-CUT_SQL = "doc_id long, held binary, blocks array<struct<anchor: long, start: long, bytes: binary>>, windows array<struct<hash: long, start: long>>"
+                 ("windows", pa.list_(pa.struct([("hash", pa.int64()), ("starts", pa.list_(pa.int64()))])))])
+CUT_SQL = "doc_id long, held binary, blocks array<struct<anchor: long, start: long, bytes: binary>>, windows array<struct<hash: long, starts: array<long>>>"
 
 
 def suffix_array(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
@@ -307,7 +310,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         lambda frame: _sort_blocks(frame.drop(columns="range", errors="ignore")), "doc_id long, start long")
     windows = cut.select("doc_id", F.explode("windows").alias("w")).select("doc_id", "w.*")
     firsts = windows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    hashed = windows.join(firsts, "hash").where("doc_id > first").select("doc_id", "start")
-    starts = sorted_.unionByName(hashed).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    hashed = windows.join(firsts, "hash").where("doc_id > first").select("doc_id", "starts")
+    starts = sorted_.select("doc_id", F.array("start").alias("starts")).unionByName(hashed).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     spans = cut.select("doc_id", "held").join(starts, "doc_id", "left")
     return texts.join(spans, "doc_id", "left").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
