@@ -164,11 +164,11 @@ def is_beside(name: str, inside_article: bool) -> bool:
     return not inside_article and (tag in PAGE_EDGES or bool(PAGE_EDGES.intersection(words)))
 
 
-def article_slots(wrapper: Element) -> list[str]:
-    """Paths of the wrapper's text slots that belong to the article.
+def article_slots(wrapper: Element) -> tuple[list[str], list[str]]:
+    """Paths of the wrapper's text slots that can belong to the article.
 
-    These lie in the element marked as the article, or in the whole body where a
-    host marks none, and not in parts beside it.
+    The first ones lie in an element marked as the article, the others elsewhere in
+    the body, for pages that mark none. Parts beside the article have no slots.
     """
     marked, free = [], []
 
@@ -183,11 +183,11 @@ def article_slots(wrapper: Element) -> list[str]:
             walk(child, (*path, child[0]), inside)
 
     walk(wrapper, (), False)
-    return sorted(set(marked or free))
+    return sorted(set(marked)), sorted(set(free))
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, slots``: where the article's texts stand on the pages of each host.
+    """``host, marked, free``: where the article's texts stand on the pages of each host.
 
     Takes ``host`` and ``html``. Pages with the same tree count once, so a large
     host costs one alignment per different tree. Parts of a host's trees are
@@ -207,16 +207,22 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"host": batch.column("host"), "slots": pa.array([article_slots(json.loads(w)) for w in batch.column("wrapper").to_pylist()], pa.list_(pa.string()))})
+            found = [article_slots(json.loads(w)) for w in batch.column("wrapper").to_pylist()]
+            yield pa.record_batch({"host": batch.column("host"), "marked": pa.array([m for m, _ in found], pa.list_(pa.string())),
+                                   "free": pa.array([f for _, f in found], pa.list_(pa.string()))})
 
     different = pages.select("host", "html").mapInArrow(trees, "host string, wrapper string").distinct()
     parts = different.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(SALTS)).alias("salt")).applyInPandas(align, "host string, wrapper string")
-    return parts.groupBy("host").applyInPandas(align, "host string, wrapper string").mapInArrow(slots, "host string, slots array<string>")
+    return parts.groupBy("host").applyInPandas(align, "host string, wrapper string").mapInArrow(slots, "host string, marked array<string>, free array<string>")
 
 
-def read_article(page: str | None, slots: frozenset[str]) -> str:
-    """The page's article: its blocks in the wrapper's slots, one per line."""
-    return "\n".join(text for path, text in blocks(page) if text and "/".join(path) in slots)
+def read_article(page: str | None, marked: frozenset[str], free: frozenset[str]) -> str:
+    """The page's article: its blocks in the wrapper's marked slots, one per line.
+
+    A page without text there, such as one with an older template, is read from the free slots.
+    """
+    found = [("/".join(path), text) for path, text in blocks(page) if text]
+    return "\n".join([text for path, text in found if path in marked] or [text for path, text in found if path in free])
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -235,11 +241,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         for batch in batches:
             known: dict[tuple, frozenset] = {}
             texts = []
-            for page, slots in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist()):
-                key = tuple(slots or ())
-                texts.append(read_article(page, known.setdefault(key, frozenset(key))))
+            for page, *slots in zip(*(batch.column(c).to_pylist() for c in ("html", "marked", "free"))):
+                keys = [tuple(s or ()) for s in slots]
+                texts.append(read_article(page, *(known.setdefault(key, frozenset(key)) for key in keys)))
             yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string()),
                                    "n_chars": pa.array([len(t) for t in texts], pa.int64())})
 
-    return rows.join(wrappers, "host", "left").select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "slots").mapInArrow(
+    return rows.join(wrappers, "host", "left").select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "marked", "free").mapInArrow(
         read, "page_id long, url string, text string, n_chars long")
