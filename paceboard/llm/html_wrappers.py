@@ -44,6 +44,8 @@ share sharing sidebar signup skip social sponsor sponsored subscribe subscriptio
 BESIDE_TAGS = frozenset(["nav", "aside", "form", "button", "select", "menu", "dialog", "search", "head", "title", "fieldset"])
 PAGE_EDGES = frozenset(["header", "footer", "masthead", "contentinfo"])
 ARTICLE = frozenset(["article", "main", "articlebody"])
+# Elements that hold the article. Their classes tell of the layout, as in "no-sidebar" or "comments-open", not of their content.
+HOLDERS = frozenset(["html", "body", "main", "article"])
 SALTS = 32
 
 
@@ -159,6 +161,8 @@ def merge(a: Element, b: Element) -> Element:
 
 def is_beside(name: str, inside_article: bool) -> bool:
     tag, *words = name.split(".")
+    if tag in HOLDERS:
+        return False
     if tag in BESIDE_TAGS or BESIDE.intersection(words):
         return True
     return not inside_article and (tag in PAGE_EDGES or bool(PAGE_EDGES.intersection(words)))
