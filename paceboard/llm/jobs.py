@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paceboard.llm.decontamination import find_leaks
 from paceboard.llm.embeddings import link_near_vectors
 from paceboard.llm.html_wrappers import extract_articles
 from paceboard.llm.mixing import mix_sources
 from paceboard.llm.near_duplicates import group_near_duplicates
+from paceboard.llm.secret_scan import FORMS, find_secrets, listed
 from paceboard.llm.suffix_repeats import remove_repeats
 from paceboard.llm.tokens import count_tokens
 from paceboard.llm.toxicity import score_toxicity
@@ -79,3 +81,11 @@ def capture_index_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     return score_toxicity(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where documents hold passwords, keys and random-looking strings, and how many of each known form."""
+    found = find_secrets(table(spark, source_dir, "documents"))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    known = F.filter("spans", lambda s: s["kind"].isin(*FORMS))
+    return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -48,17 +48,22 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(joined.as_buffer() if len(texts) else b"", dtype=np.uint8), bounds
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each word with A-Z lower-cased, and the number of the text that holds it.
+def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a buffer of texts starts and ends.
 
-    Words are runs of anything but the bytes 32 and 9 to 13.
+    Words are runs of anything but the bytes 32 and 9 to 13; none crosses texts.
     """
-    data, bounds = text_bytes(texts)
-    data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
     inside = ~((data == 32) | ((data >= 9) & (data <= 13)))
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[bounds] = True
     before = np.concatenate([[False], inside[:-1]]) & ~cut[:-1] if len(data) else inside
     after = np.concatenate([inside[1:], [False]]) & ~cut[1:] if len(data) else inside
-    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word with A-Z lower-cased, and the number of the text that holds it."""
+    data, bounds = text_bytes(texts)
+    data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+    starts, ends = word_bounds(data, bounds)
     return Spans(data).hash(starts, ends), np.searchsorted(bounds, starts, side="right") - 1
