@@ -86,6 +86,7 @@ def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def secrets_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where documents hold passwords, keys and random-looking strings, and how many of each known form."""
     found = find_secrets(table(spark, source_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in FORMS]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in FORMS]
     known = F.filter("spans", lambda s: s["kind"].isin(*FORMS))
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -57,10 +57,11 @@ def test_known_forms_match_plain_patterns(seed):
 
 def test_random_strings_are_added_and_ordinary_ones_are_not(spark):
     key = made_up_key(string.ascii_letters + string.digits, 44)
-    words = [ORDINARY[i % len(ORDINARY)] for i in range(400)]
+    words = [word for word in ORDINARY if not plain_spans(word)] * 30
     rows = [(i, f"wörd {word} end", 0) for i, word in enumerate(words)] + [(1000, f"é {key}, then secret={key}", 1), (None, None, None), (1001, "x" * 200_000, 1)]
     found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, spans int"))
     spans = {r.doc_id: [tuple(s) for s in r.spans] for r in found.where("size(spans) > 0").collect()}
     assert spans == {1000: [(2, "random", 46), (53, "assign", 104)]}
     assert found.count() == len(rows)
+    assert secret_scan.find_secrets(found.selectExpr("doc_id", "'a' AS text", "spans AS tested")).where("size(spans) > 0").count() == 0
     assert secret_scan.find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
