@@ -12,12 +12,13 @@ import inspect
 from pyspark.sql import SparkSession
 
 from paceboard.plans import (
-    activity_history, conform, daily_scorecards, forecast, loan_history, phone_history, quality, report, scorecard_views, snapshots,
+    activity_history, conform, daily_scorecards, event_loans, forecast, late_grades, loan_history, month_end_outlook, phone_credit, phone_history,
+    quality, repeat_effect, report, scorecard_views, snapshots, trend_alerts,
 )
 from paceboard.streaming import jobs as streams
 
-MODULES = [report, conform, daily_scorecards, forecast, loan_history, activity_history, phone_history, quality, scorecard_views,
-           snapshots, streams]
+MODULES = [report, conform, daily_scorecards, event_loans, forecast, late_grades, loan_history, activity_history, month_end_outlook, phone_credit,
+           phone_history, quality, repeat_effect, scorecard_views, snapshots, trend_alerts, streams]
 
 
 def available_jobs() -> dict:

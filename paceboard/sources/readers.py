@@ -45,6 +45,10 @@ class Sources:
     def activity(self) -> DataFrame:
         return self._read("activity")
 
+    @property
+    def event_loans(self) -> DataFrame:
+        return self._read("event_loans")
+
     @property
     def phone_snapshots(self) -> DataFrame:
         return self._read("phone_snapshots")

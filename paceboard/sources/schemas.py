@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw inputs and the phone-state feed.
+"""Declared schemas of the raw inputs.
 
 Reading with a declared schema (instead of inferring one) keeps types stable
 when a file is missing a column or a writer changes a type, and lets Spark
@@ -60,6 +60,11 @@ ACTIVITY = _schema(
     ("recorded_ts", TimestampNTZType()),
 )
 
+EVENT_LOANS = _schema(
+    ("event_id", LongType()),
+    ("loan_id", LongType()),
+)
+
 PHONE_SNAPSHOTS = _schema(
     ("extension", LongType()),
     ("agent_name", StringType()),
@@ -93,6 +98,7 @@ TABLES = {
     "roster": ROSTER,
     "loans": LOANS,
     "activity": ACTIVITY,
+    "event_loans": EVENT_LOANS,
     "phone_snapshots": PHONE_SNAPSHOTS,
     "talk_daily": TALK_DAILY,
     "agent_states": AGENT_STATES,
