@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ MANTISSA_BITS = 24
 BAND = 4
 REGISTERS = 1 << BUCKET_BITS
 REST_BITS = 64 - BUCKET_BITS
+# Documents of one block are compared with each other at once; larger groups are split into pairs of blocks.
+BLOCK = 1024
+COLUMNS = 4096
 # Five standard errors of an estimate from 128 registers below the threshold.
 DOUBTFUL = PERCENT / 100 - 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 
@@ -104,17 +108,12 @@ def document_sketches(docs: DataFrame) -> DataFrame:
         read, "doc_id long, n_shingles long, set_key binary, sketch binary")
 
 
-def candidate_pairs(distinct: DataFrame, space: Workspace) -> DataFrame:
-    """Pairs ``a, b`` that share a band of registers, each with one of two members of the band.
-
-    Takes ``doc_id, sketch`` of different sets. A band's members are all paired
-    with a member chosen by a hash that differs from band to band, and with the
-    one that meets the most documents in all its bands. In a large group of edited
-    copies, that one is closest to the text they come from, so that copies too far
-    from each other still meet a document they are linked with. A large group
-    costs two pairs per member and band.
-    """
+def shared_bands(distinct: DataFrame, space: Workspace) -> DataFrame:
+    """``doc_id, band, b, n``: each band of registers that ``n`` sets share, and one of its members, ``b``.
 
+    Takes ``doc_id, sketch`` of different sets. The chosen member depends on a hash
+    that differs from band to band.
+    """ 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
@@ -129,7 +128,18 @@ def candidate_pairs(distinct: DataFrame, space: Workspace) -> DataFrame:
     banded = distinct.select("doc_id", "sketch").mapInArrow(read, "doc_id long, band long")
     # Both choices are stored before they are joined: then Spark can split the join of a band that a third of all documents share.
     chosen = banded.groupBy("band").agg(F.min(F.struct(F.xxhash64("doc_id", "band").alias("h"), "doc_id"))["doc_id"].alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = space.save(banded.join(space.save(chosen, "bands"), "band"), "band-members")
+    return space.save(banded.join(space.save(chosen, "bands"), "band"), "band-members")
+
+
+def candidate_pairs(shared: DataFrame, space: Workspace) -> DataFrame:
+    """Pairs ``a, b`` of each document and two members of each of its bands.
+
+    They are the band's chosen member and the one that meets the most documents in
+    all its bands. In a large group of edited copies, that one is closest to the
+    text they come from, so most copies meet a document they are linked with. A
+    large group costs two pairs per member and band; ``links_between_groups`` finds
+    what these pairs miss.
+    """
     met = shared.groupBy("doc_id").agg(F.sum("n").alias("met"))
     closest = shared.select("doc_id", "band").join(met, "doc_id").groupBy("band").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("b"))
     closest = space.save(closest, "central-members")
@@ -186,6 +196,83 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(read, "doc_id long, shingles binary")
 
 
+def _elements(sets: DataFrame) -> DataFrame:
+    """``doc_id, component, size, shingle``: the elements of sets, one per row."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces([batch], "shingles", PIECE_BYTES):
+                sizes = np.asarray(pc.binary_length(piece.column("shingles")), dtype=np.int64) // 8
+                repeated = [np.repeat(np.asarray(piece.column(name)), sizes) for name in ("doc_id", "component")]
+                values = np.frombuffer(b"".join(piece.column("shingles").to_pylist()), dtype=np.int64)
+                yield pa.record_batch([*repeated, np.repeat(sizes, sizes), values], names=["doc_id", "component", "size", "shingle"])
+
+    return sets.select("doc_id", "component", "shingles").mapInArrow(read, "doc_id long, component long, size long, shingle long")
+
+
+def merged_components(sets: list[np.ndarray], components: np.ndarray) -> np.ndarray:
+    """For each set, the smallest component reachable by links among these sets and their components."""
+    sizes = np.array([len(s) for s in sets])
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(sets)), sizes), count[column] > 1
+    column = (np.cumsum(count > 1) - 1)[column[shared]]
+    owner, order = owner[shared], np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        holds[owner[part], column[part] - start] = 1
+        common += holds @ holds.T
+    linked = (100 + PERCENT) * common.astype(np.float64) >= PERCENT * (sizes[:, None] + sizes[None, :])
+    found = components.copy()
+    while True:
+        lowest = np.where(linked, found[None, :], found[:, None]).min(axis=1)
+        # All sets of a component move together.
+        _, group = np.unique(components, return_inverse=True)
+        best = np.full(group.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(best, group, lowest)
+        if (best[group] == found).all():
+            return found
+        found = best[group]
+
+
+def links_between_groups(docs: DataFrame, members: DataFrame, space: Workspace) -> DataFrame:
+    """Links ``a, b`` between components, for every pair of documents that are linked but still apart.
+
+    Takes ``doc_id, band, component`` of all documents that share a band. A linked
+    document has at least 75 % of its shingles in documents of other components;
+    one pass over the shingles of bands with several components finds those that
+    do. They are compared with all others of their bands by their full sets. Only
+    merged components are returned, so a large group makes few rows.
+    """
+    apart = lambda key, rows: rows.groupBy(key).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(key)
+    mixed = space.save(members.join(apart("band", members), "band"), "mixed-bands")
+    doubtful = space.save(mixed.select("doc_id", "component").distinct(), "doubtful")
+    sets = space.save(_full_sets(docs, doubtful.select("doc_id")).join(doubtful.hint("merge"), "doc_id"), "doubtful-sets")
+    elements = space.save(_elements(sets), "elements")
+    foreign = space.save(apart("shingle", elements), "foreign-shingles")
+    near = elements.join(foreign.hint("merge"), "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n"), F.any_value("size").alias("size")).where(100 * F.col("n") >= PERCENT * F.col("size"))
+    near = space.save(mixed.join(near.select("doc_id").hint("merge"), "doc_id"), "near-others")
+
+    bands = near.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / BLOCK).alias("blocks")).where("low < high").select("band", "blocks")
+    blocks = near.join(bands, "band").select("doc_id", "component", "band", F.pmod(F.xxhash64("doc_id"), "blocks").alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    tiles = space.save(blocks.select("doc_id", "component", F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile")), "tiles")
+    # Small bands share a call of the comparison, which still compares documents only within their band.
+    calls = tiles.count() // BLOCK + 1
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("tile")
+        tile, component = np.asarray(table.column("tile")), np.asarray(table.column("component"))
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(tile)) + 1, [len(tile)]])
+        lowest = np.concatenate([merged_components(sets[a:b], component[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
+        pairs = np.unique(np.stack([component, lowest], axis=1)[component != lowest], axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return tiles.join(sets.select("doc_id", "shingles").hint("merge"), "doc_id").groupBy(F.pmod("tile", F.lit(calls))).applyInArrow(compare, "a long, b long").distinct()
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates of every document.
 
@@ -196,14 +283,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     without words are linked with nothing. Equal sets form one class, and only one
     document of a class is compared with others.
 
-    Links are confirmed in two steps. First each document's most similar
+    Links are confirmed in three steps. First each document's most similar
     candidate is checked. Then every other candidate pair is checked whose
     documents are still in different groups; links inside a group change nothing.
+    Last, documents that may still be linked with another group are compared with
+    all others that share a band of their sketches.
     """
     space = Workspace(docs.sparkSession)
     all_docs = space.save(document_sketches(docs), "sketches")
     classes = space.save(all_docs.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "sketch")).alias("first")).select("set_key", "first.*"), "classes")
-    pairs = candidate_pairs(classes, space)
+    shared = shared_bands(classes, space)
+    pairs = candidate_pairs(shared, space)
     likely = space.save(_compare(_beside(pairs, classes, "sketch"), "similarity", _estimates, DOUBTFUL), "likely-pairs")
     sets = space.save(_full_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()), "full-sets")
 
@@ -217,8 +307,12 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     more = space.save(_compare(_beside(apart.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), sets, "shingles"), "met", _exact, 1.0).select("a", "b"), "links-2")
     groups = connected_components(links.unionByName(more), space, "groups-2")
 
+    members = shared.select("doc_id", "band").join(groups.hint("merge"), F.col("doc_id") == F.col("node"), "left").select("doc_id", "band", F.coalesce("component", "doc_id").alias("component"))
+    merged = connected_components(links_between_groups(docs, space.save(members, "members"), space), space, "groups-3")
     named = classes.select("set_key", F.col("doc_id").alias("first")).join(groups, F.col("first") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "first").alias("component_id"))
+    merged = merged.select(F.col("node").alias("component_id"), F.col("component").alias("merged_id"))
+    named = named.join(merged, "component_id", "left").select("set_key", F.coalesce("merged_id", "component_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return all_docs.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
