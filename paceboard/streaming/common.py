@@ -54,24 +54,39 @@ def write_batch(df: DataFrame, batch_id: int, path: str, *partitions: str) -> No
     )
 
 
-def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
-    return spark.read.schema(full).parquet(path) if exists(spark, path) else spark.createDataFrame([], full)
-
-
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batches of a log, without the batch id; empty when nothing was written yet."""
-    return _read_batches(spark, path, schema).drop("batch_id")
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+    return (spark.read.schema(full).parquet(path) if exists(spark, path) else spark.createDataFrame([], full)).drop("batch_id")
 
 
-def _latest(rows: DataFrame, partition: str) -> DataFrame:
-    newest = rows.groupBy(partition).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(newest, [partition, "batch_id"], "left_semi").drop("batch_id")
+def _newest_batches(spark: SparkSession, path: str, up_to: int | None = None) -> dict[str, int]:
+    """The latest batch that wrote each partition of a table kept by ``upsert``, seen from a batch on.
+
+    Every batch stores the whole list anew, a row per partition, so only one is read.
+    """
+    if not exists(spark, f"{path}-newest"):
+        return {}
+    folder, fs = hadoop_path(spark, f"{path}-newest")
+    batches = [int(name[len("batch_id="):]) for name in (f.getPath().getName() for f in fs.listStatus(folder)) if name.startswith("batch_id=")]
+    batches = [batch for batch in batches if up_to is None or batch <= up_to]
+    if not batches:
+        return {}
+    rows = spark.read.schema("part string, newest long").parquet(f"{path}-newest/batch_id={max(batches)}")
+    return {r["part"]: r["newest"] for r in rows.collect()}
+
+
+def _read_partitions(spark: SparkSession, path: str, schema: StructType, batches: dict[str, int]) -> DataFrame:
+    if not batches:
+        return spark.createDataFrame([], schema)
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType(), True)])
+    folders = [f"{path}/{part}/batch_id={batch}" for part, batch in sorted(batches.items())]
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).select(*schema.names)
 
 
-def read_state(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
-    """The rows that ``upsert`` keeps: of each partition, those of the latest batch that touched it."""
-    return _latest(_read_batches(spark, path, schema), partition)
+def read_state(spark: SparkSession, path: str, schema: StructType, up_to: int | None = None) -> DataFrame:
+    """The rows that ``upsert`` keeps, as they were after a batch, or now."""
+    return _read_partitions(spark, path, schema, _newest_batches(spark, path, up_to))
 
 
 def upsert(batch: DataFrame, batch_id: int, path: str, partition: str,
@@ -79,14 +94,22 @@ def upsert(batch: DataFrame, batch_id: int, path: str, partition: str,
     """Merge a micro-batch into the stored rows of the partitions that it touches.
 
     ``merge`` reduces stored and new rows, which have the same columns, to one
-    row per key. Each touched partition is written whole; the others stay as
-    they are. A replayed batch starts from what earlier batches stored, so it
-    changes nothing. One partition's merged rows must fit a task.
+    row per key. Each touched partition, named by a date or a whole number, is
+    written whole; the others are neither read nor written, and earlier versions are
+    never read again, so a batch costs the same however long the table has been kept. A
+    replayed batch starts from what earlier batches stored, so it changes nothing.
+    One partition's merged rows must fit a task.
     """
-    earlier = _read_batches(batch.sparkSession, path, batch.schema).where(F.col("batch_id") < int(batch_id))
-    stored = _latest(earlier, partition).join(batch.select(partition).distinct(), partition, "left_semi")
+    spark = batch.sparkSession
+    batch = batch.persist()
+    touched = [f"{partition}={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}" for r in batch.select(partition).distinct().collect()]
+    before = _newest_batches(spark, path, int(batch_id) - 1)
+    stored = _read_partitions(spark, path, batch.schema, {part: before[part] for part in touched if part in before})
     merged = merge(stored.select(*batch.columns).unionByName(batch))
     write_batch(merged.repartition(partition), batch_id, path, partition)
+    newest = before | dict.fromkeys(touched, int(batch_id))
+    spark.createDataFrame(sorted(newest.items()), "part string, newest long").coalesce(1).write.mode("overwrite").parquet(f"{path}-newest/batch_id={int(batch_id)}")
+    batch.unpersist()
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

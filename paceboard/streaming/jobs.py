@@ -16,6 +16,7 @@ from paceboard.functions.keys import key_form, label, trimmed_label
 from paceboard.operators import activity as act
 from paceboard.operators.loans import LOAN_COLUMNS
 from paceboard.operators.roster import agents_of
+from paceboard.plans.loan_state import conflicting_loans, loan_versions, merge_versions, settled_loans
 from paceboard.sources.readers import Sources
 from paceboard.sources.sinks import write_new_table
 from paceboard.sources.store import new_run_id, source_store
@@ -23,8 +24,6 @@ from paceboard.streaming.common import (
     exists, read_log, read_state, read_stream, run_available, upsert, write_batch,
 )
 
-LOANS_PER_PARTITION = 1_000_000
-
 
 def _store(spark, source_dir, location, name):
     return location or f"{source_store(spark, source_dir)}/{name}"
@@ -95,7 +94,7 @@ def lead_counts_stream_job(spark: SparkSession, source_dir: str, location: str |
 
     run_available(events.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
     schema = spark.createDataFrame([], events.schema).groupBy(*keys).agg(*act.lead_measures()).schema
-    return read_state(spark, counts, schema, "week_start").select("employee_code", "week_start", *act.LEAD_MEASURES)
+    return read_state(spark, counts, schema).select("employee_code", "week_start", *act.LEAD_MEASURES)
 
 
 def phone_counts_stream_job(spark: SparkSession, source_dir: str, location: str | None = None,
@@ -126,7 +125,7 @@ def phone_counts_stream_job(spark: SparkSession, source_dir: str, location: str
 
     run_available(snaps.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
     schema = partial(spark.createDataFrame([], snaps.schema)).schema
-    return read_state(spark, counts, schema, "call_date").select(
+    return read_state(spark, counts, schema).select(
         "extension", "call_date", "outbounds", "snapshots", "last_snapshot_ts",
         F.size("names").cast("bigint").alias("phone_names"))
 
@@ -168,40 +167,24 @@ def loans_state_stream_job(spark: SparkSession, source_dir: str, location: str |
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Current state per loan number as loan versions arrive, latest extract wins.
 
-    A stored row holds a loan's latest version and a hash of every version
-    seen, so repeats count once. Two different latest versions are both kept
-    until a later one settles the loan; until then it is quarantined and has no
-    row in the result. Batches merge into the ranges of loan numbers they
-    touch, and neither their order nor a replay changes the result.
+    Batches merge into the ranges of loan numbers they touch, and neither their
+    order nor a replay changes the result. A loan with two different latest versions
+    is quarantined until a later one settles it.
     """
     store = _store(spark, source_dir, location, "loans_state_stream")
     versions = read_stream(spark, source_dir, "loans", max_files_per_trigger).select(*LOAN_COLUMNS)
     state, unnumbered = f"{store}/state", f"{store}/quarantine/unnumbered"
 
-    def shaped(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("loan_id").isNotNull()).select(
-            F.expr(f"loan_id div {LOANS_PER_PARTITION}").alias("loan_range"), "loan_id", "updated_ts",
-            F.array(F.struct(*LOAN_COLUMNS)).alias("latest"), F.array(F.xxhash64(*LOAN_COLUMNS)).alias("seen"))
-
-    def merge(rows: DataFrame) -> DataFrame:
-        per_loan = rows.groupBy("loan_range", "loan_id").agg(
-            F.max("updated_ts").alias("updated_ts"),
-            F.array_distinct(F.flatten(F.collect_list("latest"))).alias("latest"),
-            F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
-        return per_loan.withColumn(
-            "latest", F.filter("latest", lambda row: row["updated_ts"] == F.col("updated_ts")))
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        once = batch.dropDuplicates()
+        once = batch.dropDuplicates().persist()
         write_batch(once.where(F.col("loan_id").isNull()), batch_id, unnumbered)
-        upsert(shaped(once), batch_id, state, "loan_range", merge)
+        upsert(loan_versions(once), batch_id, state, "loan_range", merge_versions)
+        once.unpersist()
 
     run_available(versions.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
-    loans = read_state(spark, state, shaped(spark.createDataFrame([], versions.schema)).schema, "loan_range")
-    write_new_table(loans.where(F.size("latest") > 1).select(F.inline("latest")),
-                    f"{store}/quarantine/conflicts/{new_run_id()}")
-    return loans.where(F.size("latest") == 1).select(
-        *[F.col("latest")[0][c].alias(c) for c in LOAN_COLUMNS], F.size("seen").cast("bigint").alias("versions"))
+    loans = read_state(spark, state, loan_versions(spark.createDataFrame([], versions.schema)).schema)
+    write_new_table(conflicting_loans(loans), f"{store}/quarantine/conflicts/{new_run_id()}")
+    return settled_loans(loans)
 
 
 def late_event_watermark_stream_job(spark: SparkSession, source_dir: str, location: str | None = None,

@@ -5,7 +5,9 @@ import os
 from helpers import loans, ts
 from paceboard.plans.conform import loans_current_state_job
 from paceboard.plans.loan_history import loan_status_job
-from paceboard.plans.loan_state import extract_version, stored_current_state
+from paceboard.operators.loans import current_state
+from paceboard.plans.loan_state import extract_files, stored_current_state
+from paceboard.sources.readers import Sources
 from paceboard.streaming.jobs import loans_state_stream_job
 
 OLD, NEW = ts("2024-02-01 05:30:00"), ts("2024-02-02 05:30:00")
@@ -19,16 +21,35 @@ def _state(df):
     return {r.loan_id: (r.program, r.versions) for r in df.collect()}
 
 
-def test_changed_extract_gets_a_new_state_and_an_unchanged_one_is_reused(spark, scratch):
-    _add(spark, scratch, [{"loan_id": 1, "program": "a", "updated_ts": OLD}])
+def test_added_files_are_merged_and_nothing_else_is_read_or_written(spark, scratch):
+    _add(spark, scratch, [{"loan_id": 1, "program": "a", "updated_ts": OLD}, {"loan_id": 5_000_000, "updated_ts": OLD}, {"loan_id": None, "updated_ts": OLD}])
     first = stored_current_state(spark, scratch)
-    assert _state(first) == {1: ("a", 1)}
+    assert _state(first) == {1: ("a", 1), 5_000_000: (None, 1)}
     assert stored_current_state(spark, scratch).inputFiles() == first.inputFiles()
-    version = extract_version(spark, os.path.join(scratch, "loans.parquet"))
     _add(spark, scratch, [{"loan_id": 1, "program": "b", "updated_ts": NEW}, {"loan_id": 2, "updated_ts": OLD}])
-    assert extract_version(spark, os.path.join(scratch, "loans.parquet")) != version
-    assert _state(loans_current_state_job(spark, scratch)) == {1: ("b", 2), 2: (None, 1)}
-    assert loan_status_job(spark, scratch).count() == 2
+    second = loans_current_state_job(spark, scratch)
+    assert _state(second) == {1: ("b", 2), 2: (None, 1), 5_000_000: (None, 1)}
+    # The range of loan 5,000,000 is still the one that the first build wrote.
+    assert len(set(first.inputFiles()) & set(second.inputFiles())) == 1
+    assert loan_status_job(spark, scratch).count() == 3
+    assert _state(first) == {1: ("a", 1), 5_000_000: (None, 1)}
+
+
+def test_a_rewritten_file_starts_a_new_state(spark, scratch):
+    _add(spark, scratch, [{"loan_id": 1, "program": "a", "updated_ts": OLD}])
+    stored_current_state(spark, scratch)
+    before = extract_files(spark, os.path.join(scratch, "loans.parquet"))
+    loans(spark, [{"loan_id": 2, "program": "b", "updated_ts": OLD}]).coalesce(1).write.mode("overwrite").parquet(os.path.join(scratch, "loans.parquet"))
+    assert not before.keys() & extract_files(spark, os.path.join(scratch, "loans.parquet")).keys()
+    assert _state(stored_current_state(spark, scratch)) == {2: ("b", 1)}
+
+
+def test_versions_that_differ_only_in_which_column_is_null_count_apart(spark, scratch):
+    rows = [{"loan_id": 1, "withdrawn_ts": OLD, "updated_ts": OLD}, {"loan_id": 1, "rescinded_ts": OLD, "updated_ts": OLD}, {"loan_id": 1, "updated_ts": NEW}]
+    _add(spark, scratch, rows)
+    assert _state(stored_current_state(spark, scratch)) == {1: (None, 3)}
+    assert _state(loans_state_stream_job(spark, scratch, os.path.join(scratch, "store"))) == {1: (None, 3)}
+    assert _state(current_state(Sources(spark, scratch).loans).current) == {1: (None, 3)}
 
 
 def test_stream_merges_versions_in_any_order_and_holds_conflicts_back(spark, scratch):
