@@ -46,7 +46,15 @@ PAGE_EDGES = frozenset(["header", "footer", "masthead", "contentinfo"])
 ARTICLE = frozenset(["article", "main", "articlebody"])
 # Elements that hold the article. Their classes tell of the layout, as in "no-sidebar" or "comments-open", not of their content.
 HOLDERS = frozenset(["html", "body", "main", "article"])
+# A form may hold the whole page, as may an element whose class tells of the layout, such as "with-sidebar".
+WRAPPING_TAGS = frozenset(["form", "fieldset"])
+# Names of the parts that hold readers' comments.
+READERS = frozenset("comment comments commentlist disqus respond reply replies".split())
 SALTS = 32
+# Deeper elements count as part of the element at this depth, with all their text.
+DEPTH = 100
+# Longest group of neighbours that is recognised when it repeats.
+GROUP = 8
 
 
 def label(tag: str, attributes: str) -> str:
@@ -60,8 +68,8 @@ def label(tag: str, attributes: str) -> str:
 def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str | None]]:
     """The page's elements and blocks in order.
 
-    Each comes with the labels of the open elements: an element as it opens with
-    None, a block with its text, white space made single, which may be empty.
+    Each comes with the labels of the open elements, down to ``DEPTH``: an element as it
+    opens with None, a block with its text, white space made single, which may be empty.
     """
     page, path, text, at = page or "", [], [], 0
 
@@ -82,7 +90,7 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str | None]]:
             text.append(" ")
         if tag not in BLOCKS:
             continue
-        yield tuple(path), " ".join(html.unescape("".join(text)).split())
+        yield tuple(path[:DEPTH]), " ".join(html.unescape("".join(text)).split())
         text = []
         if token[2]:
             for i in range(len(path) - 1, -1, -1):
@@ -96,8 +104,9 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str | None]]:
             del path[i:]
         if tag not in VOID:
             path.append(label(tag, token[4]))
-            yield tuple(path), None
-    yield tuple(path), " ".join(html.unescape("".join(text) + page[at:]).split())
+            if len(path) <= DEPTH:
+                yield tuple(path), None
+    yield tuple(path[:DEPTH]), " ".join(html.unescape("".join(text) + page[at:]).split())
 
 
 # A wrapper element: label, optional, repeated, has a text slot, children.
@@ -119,15 +128,33 @@ def page_tree(page: str | None) -> Element:
 
 
 def fold(element: Element) -> Element:
-    """Join neighbours with the same label into one repeated group."""
-    children: list[Element] = []
-    for child in map(fold, element[4]):
-        if children and children[-1][0] == child[0]:
-            children[-1] = merge(children[-1], child)
-            children[-1][2] = True
-        else:
-            children.append(child)
-    return [*element[:4], children]
+    """Join neighbours that repeat, one or several together, into repeated groups."""
+    return [*element[:4], repeated_groups([fold(child) for child in element[4]])]
+
+
+def repeated_groups(children: list[Element]) -> list[Element]:
+    """Merge each group of neighbours into an equal group right before it.
+
+    Heading, paragraph, heading, paragraph become one heading and one paragraph,
+    both marked as repeated; so long pages have short wrappers.
+    """
+    result: list[Element] = []
+    names: list[str] = []
+    for child in children:
+        result.append(child)
+        names.append(child[0])
+        size = 1
+        while size <= min(GROUP, len(names) // 2):
+            if names[-size:] == names[-2 * size:-size]:
+                for i in range(-size, 0):
+                    optional = result[i - size][1] and result[i][1]
+                    result[i - size] = merge(result[i - size], result[i])
+                    result[i - size][1:3] = [optional, True]
+                del result[-size:], names[-size:]
+                size = 1
+            else:
+                size += 1
+    return result
 
 
 def merge(a: Element, b: Element) -> Element:
@@ -148,15 +175,8 @@ def merge(a: Element, b: Element) -> Element:
         else:
             children.append([second[j][0], True, *second[j][2:]])
             j += 1
-    folded: list[Element] = []
-    for child in children:  # optional elements may now stand beside their like
-        if folded and folded[-1][0] == child[0]:
-            optional = folded[-1][1] and child[1]
-            folded[-1] = merge(folded[-1], child)
-            folded[-1][1:3] = [optional, True]
-        else:
-            folded.append(child)
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] or b[3], folded]
+    # Optional elements may now stand beside their like.
+    return [a[0], a[1] or b[1], a[2] or b[2], a[3] or b[3], repeated_groups(children)]
 
 
 def is_beside(name: str, inside_article: bool) -> bool:
@@ -168,30 +188,34 @@ def is_beside(name: str, inside_article: bool) -> bool:
     return not inside_article and (tag in PAGE_EDGES or bool(PAGE_EDGES.intersection(words)))
 
 
-def article_slots(wrapper: Element) -> tuple[list[str], list[str]]:
-    """Paths of the wrapper's text slots that can belong to the article.
+def article_slots(wrapper: Element) -> list[tuple[str, bool, list[str], bool]]:
+    """The wrapper's text slots that can belong to the article.
 
-    The first ones lie in an element marked as the article, the others elsewhere in
-    the body, for pages that mark none. Parts beside the article have no slots.
+    Each has its path, whether it lies in an element marked as the article, the
+    paths of elements around it that look like parts beside the article but may hold
+    the page itself, and whether one of them is for readers' comments. Parts that are
+    menus, buttons and the like have no slots.
     """
-    marked, free = [], []
+    slots = {}
 
-    def walk(element: Element, path: tuple[str, ...], inside: bool) -> None:
-        names = element[0].split(".")
-        inside = inside or bool(ARTICLE.intersection(names))
+    def walk(element: Element, path: tuple[str, ...], inside: bool, held: list[str], readers: bool) -> None:
+        tag, *words = element[0].split(".")
+        inside = inside or bool(ARTICLE.intersection([tag, *words]))
         if element[0] and is_beside(element[0], inside):
-            return
+            if tag in BESIDE_TAGS - WRAPPING_TAGS or tag in PAGE_EDGES:
+                return
+            held, readers = [*held, "/".join(path)], readers or bool(READERS.intersection(words))
         if element[3]:
-            (marked if inside else free).append("/".join(path))
+            slots["/".join(path)] = (inside, held, readers)
         for child in element[4]:
-            walk(child, (*path, child[0]), inside)
+            walk(child, (*path, child[0]), inside, held, readers)
 
-    walk(wrapper, (), False)
-    return sorted(set(marked)), sorted(set(free))
+    walk(wrapper, (), False, [], False)
+    return [(path, *slot) for path, slot in sorted(slots.items())]
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, marked, free``: where the article's texts stand on the pages of each host.
+    """``host, slots``: where the article's texts stand on the pages of each host, as JSON.
 
     Takes ``host`` and ``html``. Pages with the same tree count once, so a large
     host costs one alignment per different tree. Parts of a host's trees are
@@ -211,22 +235,33 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [article_slots(json.loads(w)) for w in batch.column("wrapper").to_pylist()]
-            yield pa.record_batch({"host": batch.column("host"), "marked": pa.array([m for m, _ in found], pa.list_(pa.string())),
-                                   "free": pa.array([f for _, f in found], pa.list_(pa.string()))})
+            found = [json.dumps(article_slots(json.loads(w))) for w in batch.column("wrapper").to_pylist()]
+            yield pa.record_batch({"host": batch.column("host"), "slots": pa.array(found, pa.string())})
 
     different = pages.select("host", "html").mapInArrow(trees, "host string, wrapper string").distinct()
     parts = different.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(SALTS)).alias("salt")).applyInPandas(align, "host string, wrapper string")
-    return parts.groupBy("host").applyInPandas(align, "host string, wrapper string").mapInArrow(slots, "host string, marked array<string>, free array<string>")
+    return parts.groupBy("host").applyInPandas(align, "host string, wrapper string").mapInArrow(slots, "host string, slots string")
 
 
-def read_article(page: str | None, marked: frozenset[str], free: frozenset[str]) -> str:
-    """The page's article: its blocks in the wrapper's marked slots, one per line.
+def read_article(page: str | None, slots: dict[str, tuple[bool, list[str], bool]]) -> str:
+    """The page's article: its blocks in the wrapper's slots, one per line.
 
-    A page without text there, such as one with an older template, is read from the free slots.
+    Slots in an element marked as the article come first; a page without text
+    there, such as one with an older template, is read from the others. Parts that look as if
+    they stood beside the article are left out, unless most of the page's text is in them.
     """
-    found = [("/".join(path), text) for path, text in blocks(page) if text]
-    return "\n".join([text for path, text in found if path in marked] or [text for path, text in found if path in free])
+    found = [(*slots[path], text) for path, text in (("/".join(path), text) for path, text in blocks(page) if text) if path in slots]
+    total, sizes = 0, dict.fromkeys((part for _, held, _, _ in found for part in held), 0)
+    for _, held, readers, text in found:
+        total += 0 if readers else len(text)
+        for part in held:
+            sizes[part] += 0 if readers else len(text)
+
+    def article(allowed) -> list[str]:
+        kept = [(inside, text) for inside, held, readers, text in found if allowed(held, readers)]
+        return [text for inside, text in kept if inside] or [text for _, text in kept]
+
+    return "\n".join(article(lambda held, readers: not readers and all(2 * sizes[part] > total for part in held)) or article(lambda held, readers: not readers))
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -243,13 +278,14 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known: dict[tuple, frozenset] = {}
+            known: dict[str | None, dict] = {}
             texts = []
-            for page, *slots in zip(*(batch.column(c).to_pylist() for c in ("html", "marked", "free"))):
-                keys = [tuple(s or ()) for s in slots]
-                texts.append(read_article(page, *(known.setdefault(key, frozenset(key)) for key in keys)))
+            for page, slots in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist()):
+                if slots not in known:
+                    known[slots] = {path: tuple(slot) for path, *slot in json.loads(slots or "[]")}
+                texts.append(read_article(page, known[slots]))
             yield pa.record_batch({"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string()),
                                    "n_chars": pa.array([len(t) for t in texts], pa.int64())})
 
-    return rows.join(wrappers, "host", "left").select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "marked", "free").mapInArrow(
+    return rows.join(wrappers, "host", "left").select(F.col("page_id").cast("long").alias("page_id"), "url", "html", "slots").mapInArrow(
         read, "page_id long, url string, text string, n_chars long")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paceboard.llm.batches import pieces
@@ -168,6 +168,12 @@ def _with_features(rows: DataFrame, lexicons: list[Lexicon], keep: str) -> DataF
     return rows.mapInArrow(read, f"{keep}, features array<double>").withColumn("features", array_to_vector("features"))
 
 
+def _with_both_labels(rows: DataFrame, part: Column) -> DataFrame:
+    """A part of the labelled rows, or all of them where it lacks one of the labels."""
+    chosen = rows.where(part)
+    return chosen if chosen.select("label").distinct().count() == 2 else rows
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Toxicity of every document: ``doc_id, held_out, score, predicted``.
 
@@ -176,7 +182,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are scored as texts without words. Labels of held-out documents, null labels
     and labels of unknown documents are not used. The model is fitted on the
     ``FIT_DOCUMENTS`` labelled documents that come first in the order of a hash, or on all
-    if there are fewer. Without both kinds of labels, every score is the share of
+    if there are fewer. A quarter of them calibrates the scores; with too few labels for
+    that, all are used for both. Without both kinds of labels, every score is the share of
     toxic labels.
     """
     space = Workspace(docs.sparkSession)
@@ -195,13 +202,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     lexicons = learn_lexicons(labelled)
     rows = space.save(_with_features(labelled.select("doc_id", "toxic", "fold", "text"), lexicons, "doc_id long, toxic int, fold int"), "labelled-features")
     rows = rows.withColumn("label", F.col("toxic").cast("double")).withColumn("tuning", F.pmod(F.xxhash64("doc_id", F.lit("tune")), F.lit(4)) == 0)
-    trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=1, featuresCol="features", labelCol="label", maxBins=32).fit(rows.where(~F.col("tuning")).coalesce(2))
+    trees = GBTClassifier(maxDepth=3, maxIter=15, stepSize=0.3, seed=1, featuresCol="features", labelCol="label", maxBins=32).fit(_with_both_labels(rows, ~F.col("tuning")).coalesce(2))
     margin = vector_to_array("rawPrediction")[1]
     scored = trees.transform(rows).select("label", "tuning", margin.alias("margin"))
-    tuning = scored.where("tuning")
-    if tuning.select("label").distinct().count() < 2:
-        tuning = scored
-    curve = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(tuning.coalesce(1))
+    curve = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(_with_both_labels(scored, F.col("tuning")).coalesce(1))
     everything = _with_features(texts.select("doc_id", "text", F.lit(-1).alias("fold")), lexicons, "doc_id long, fold int")
     scored = curve.transform(trees.transform(everything).select("doc_id", margin.alias("margin")))
     score = F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0))
