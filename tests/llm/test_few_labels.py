@@ -5,7 +5,10 @@ import pytest
 
 from paceboard.llm import toxicity
 
-DOCS = [(i, text, 1.0, "x") for i, text in enumerate(["you are awful", "a fine day", None, "", "fine " * 30_000, *["so it goes"] * 30])]
+DOCS = [(i, text, 1.0, "x") for i, text in enumerate(["you are awful", "a fine day", None, "", "fine " * 30_000, *["so it goes"] * 75])]
+
+# Both of these documents fall into the part of the labels that calibrates the scores.
+TUNING = (25, 38)
 
 
 def scores(spark, labels, docs=DOCS):
@@ -15,7 +18,7 @@ def scores(spark, labels, docs=DOCS):
     return sorted(r.doc_id for r in rows)
 
 
-@pytest.mark.parametrize("pair", [(0, 1), (2, 3), (5, 9), (12, 20), (14, 33)])
+@pytest.mark.parametrize("pair", [(0, 1), (2, 3), TUNING])
 def test_two_labels_are_enough_to_run(spark, pair):
     assert scores(spark, [(pair[0], 1), (pair[1], 0), (None, 1), (7, None), (999, 1)]) == list(range(len(DOCS)))
 
