@@ -25,20 +25,20 @@ def seconds_to_hours(seconds: Column, result_type: DecimalType = HOURS_TYPE) ->
     return (seconds.cast("decimal(20,0)") / F.lit(3600)).cast(result_type)
 
 
-def phone_daily(agents: DataFrame, snapshots: DataFrame, talk: DataFrame, period: ReportPeriod,
+def phone_calls(agents: DataFrame, snapshots: DataFrame, talk: DataFrame, period: ReportPeriod,
                 cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
     """The week's snapshots and talk rows attached to active Refi Plus agents by extension.
 
-    Talk time only counts on days with a snapshot. An agent without a
-    snapshot keeps one row with null phone columns and zeros.
+    Talk time only counts on days with a snapshot. The snapshots meet the agents in
+    an inner join, so Spark can broadcast the agents and a busy extension's rows
+    stay spread over the tasks.
     """
     in_week = F.col("call_date").between(F.lit(period.week_start), F.lit(period.week_end))
-    spine = agents.where(F.col("active") & F.col("refi_scope")).select(
-        "employee_code", F.col("extension").alias("_agent_ext"))
+    spine = _phone_agents(agents)
     snaps = snapshots.where(in_week).select("extension", "agent_name", "call_date", "outbound_count")
     talk_rows = talk.where(in_week).select(
         F.col("extension").alias("_talk_ext"), F.col("call_date").alias("_talk_date"), "talk_seconds")
-    attached = spine.join(snaps, spine["_agent_ext"] == snaps["extension"], "left")
+    attached = snaps.join(spine, snaps["extension"] == spine["_agent_ext"])
     with_talk = attached.join(
         talk_rows,
         (attached["extension"] == talk_rows["_talk_ext"]) & (attached["call_date"] == talk_rows["_talk_date"]),
@@ -51,6 +51,21 @@ def phone_daily(agents: DataFrame, snapshots: DataFrame, talk: DataFrame, period
     )
 
 
+def _phone_agents(agents: DataFrame) -> DataFrame:
+    return agents.where(F.col("active") & F.col("refi_scope")).select("employee_code", F.col("extension").alias("_agent_ext"))
+
+
+def phone_daily(agents: DataFrame, snapshots: DataFrame, talk: DataFrame, period: ReportPeriod,
+                cfg: ReportConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``phone_calls``, and one row with null phone columns and zeros for each agent without a snapshot."""
+    in_week = F.col("call_date").between(F.lit(period.week_start), F.lit(period.week_end))
+    called = snapshots.where(in_week).select(F.col("extension").alias("_agent_ext")).distinct()
+    zero = F.lit(0).cast("bigint")
+    silent = _phone_agents(agents).join(called, "_agent_ext", "left_anti").select(
+        "employee_code", zero.alias("outbounds"), zero.alias("talk_seconds"))
+    return phone_calls(agents, snapshots, talk, period, cfg).unionByName(silent, allowMissingColumns=True)
+
+
 def phone_dedup(daily: DataFrame) -> DataFrame:
     """One row per phone name, extension and day: the most outbounds, then talk, then code.
 

@@ -150,25 +150,23 @@ def scorecards_for_dates(src: Sources, dates, cfg: ReportConfig = DEFAULT_CONFIG
     outs = _on_day(exits, "_day", "_midnight", midnight_bounded_map(spark, periods, "week_start", "week_end")) \
         .groupBy("employee_code", "as_of").agg(F.sum("_n").alias("opt_outs"))
 
-    # Cohorts: per (code, loan number, as_of) cohort rows, times that loan number's rows.
+    # Cohorts: one aggregation gives each loan number's rows, fundings and cohort rows per day.
     cohort_lo, cohort_hi = min(p.cohort_start for p in periods), max(p.cohort_end for p in periods)
     other = is_other_program("program", cfg)
-    candidates = (
-        src.loans.where((core | other) & F.col("pre_process_ts").between(midnight(cohort_lo), midnight(cohort_hi)))
-        .select(key, "loan_id", core.alias("_core"), other.alias("_other"), *_day_and_midnight("pre_process_ts"))
-        .groupBy("employee_code", "loan_id", "_day", "_midnight")
-        .agg(F.count_if("_core").alias("_mc"), F.count_if("_other").alias("_mo"))
+    in_cohort = F.coalesce((core | other) & F.col("pre_process_ts").between(midnight(cohort_lo), midnight(cohort_hi)), F.lit(False))
+    # Two numbers, read at once so that the next scan can skip files by them.
+    lowest, highest = src.loans.where(in_cohort).agg(F.min("loan_id"), F.max("loan_id")).first()
+    day, at_midnight = _day_and_midnight("pre_process_ts")
+    per_loan = (
+        src.loans.where(F.col("loan_id").between(lowest, highest) | (F.col("loan_id").isNull() & in_cohort))
+        .groupBy(key, "loan_id", F.when(in_cohort, day).alias("_day"), F.when(in_cohort, at_midnight).alias("_midnight"))
+        .agg(F.count_if(core).alias("m_core"), F.count_if(other).alias("m_other"), F.count(F.lit(1)).alias("k"), F.count("funded_ts").alias("f"))
+        .groupBy("employee_code", "loan_id")
+        .agg(F.sum("k").alias("k"), F.sum("f").alias("f"),
+             F.collect_list(F.when(F.col("_day").isNotNull(), F.struct("_day", "_midnight", "m_core", "m_other"))).alias("_days"))
+        .select("employee_code", "loan_id", "k", "f", F.inline("_days"))
     )
-    cohort_map = midnight_bounded_map(spark, periods, "cohort_start", "cohort_end")
-    m = _on_day(candidates, "_day", "_midnight", cohort_map).groupBy("employee_code", "loan_id", "as_of").agg(
-        F.sum("_mc").alias("m_core"), F.sum("_mo").alias("m_other"))
-    numbered = candidates.where(F.col("loan_id").isNotNull()).select("employee_code", "loan_id").distinct()
-    kf = (
-        src.loans.where(F.col("loan_id").isNotNull()).select(key, "loan_id", "funded_ts")
-        .join(numbered, ["employee_code", "loan_id"], "left_semi")
-        .groupBy("employee_code", "loan_id").agg(F.count(F.lit(1)).alias("k"), F.count("funded_ts").alias("f"))
-    )
-    per_loan = m.join(kf, ["employee_code", "loan_id"], "left")
+    per_loan = _on_day(per_loan, "_day", "_midnight", midnight_bounded_map(spark, periods, "cohort_start", "cohort_end"))
     no_id = F.col("loan_id").isNull()
 
     def cohort_sums(mc, suffix):

@@ -1,8 +1,8 @@
 """The agent scorecard and the report parts it is assembled from.
 
 Each ``*_job(spark, source_dir, ...)`` reads the raw tables of one source
-folder with declared schemas and returns a lazy DataFrame; nothing is
-collected. The as-of date is a literal, so every period bound is constant
+folder with declared schemas and returns a lazy DataFrame. Only the cohorts'
+range of loan numbers, two values, is read while the plan is built. The as-of date is a literal, so every period bound is constant
 folded and pushed into the Parquet scans.
 """
 
@@ -60,8 +60,9 @@ def scorecard_from(src: Sources, period: ReportPeriod, cfg: ReportConfig = DEFAU
         keep = keep & ~F.coalesce(division.contains(pattern), F.lit(False))
     spine = weekly.where(keep)
 
+    # Agents without calls get their zeros when the card is put together.
     phone = ph.agent_phone_totals(ph.phone_totals(ph.phone_dedup(
-        ph.phone_daily(agents, src.phone_snapshots, src.talk_daily, period, cfg))))
+        ph.phone_calls(agents, src.phone_snapshots, src.talk_daily, period, cfg))))
     measures = ln.agent_loan_measures(src.loans, period, cfg)
     cohorts = ln.agent_cohort_measures(src.loans, period, cfg)
     heads = act.team_headcount(src.activity, agents, period, cfg).select(

@@ -21,6 +21,7 @@ from paceboard.functions.calendar import ReportPeriod, to_date
 from paceboard.plans.daily_scorecards import scorecards_for_dates
 from paceboard.plans.report import POINT_COLUMNS, SCORECARD_COLUMNS, scorecard_from
 from paceboard.sources.readers import Sources
+from paceboard.sources.schemas import TABLES
 from paceboard.sources.store import new_run_id, source_store
 from paceboard.streaming.common import exists, hadoop_path
 
@@ -34,17 +35,29 @@ def snapshot_schema(card: DataFrame) -> StructType:
     return StructType([StructField("as_of", DateType(), True)] + [fields[c] for c in SCORECARD_COLUMNS])
 
 
+class NoRows(Sources):
+    """Empty tables with the declared schemas."""
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], TABLES[name])
+
+
+def stored_schema(spark: SparkSession, as_of, cfg=DEFAULT_CONFIG) -> StructType:
+    """The snapshot table's schema, found without reading any table."""
+    return snapshot_schema(scorecard_from(NoRows(spark, ""), ReportPeriod.for_date(as_of, cfg), cfg))
+
+
 def committed_runs(spark: SparkSession, location: str) -> dict[dt.date, str]:
-    """The latest committed run of every stored date."""
+    """The run that was committed last for every stored date."""
     if not exists(spark, f"{location}/commits"):
         return {}
     root, fs = hadoop_path(spark, f"{location}/commits")
-    runs: dict[dt.date, str] = {}
+    runs: dict[dt.date, tuple[int, str]] = {}
     for status in fs.listStatus(root):
         day, _, run = status.getPath().getName().partition("_")
         date = dt.date.fromisoformat(day)
-        runs[date] = max(run, runs.get(date, ""))
-    return runs
+        runs[date] = max((status.getModificationTime(), run), runs.get(date, (0, "")))
+    return {date: run for date, (_, run) in runs.items()}
 
 
 def store_snapshots(cards: DataFrame, dates: list[dt.date], location: str) -> None:
@@ -105,7 +118,7 @@ def backfill(spark: SparkSession, source_dir: str, start, end, location: str, cf
     for i in range(0, len(missing), dates_per_job):
         chunk = missing[i:i + dates_per_job]
         store_snapshots(scorecards_for_dates(src, chunk, cfg), chunk, location)
-    schema = snapshot_schema(scorecard_from(src, ReportPeriod.for_date(start, cfg), cfg))
+    schema = stored_schema(spark, start, cfg)
     first, last = to_date(start), to_date(end)
     return read_snapshots(spark, location, schema).where(F.col("as_of").between(F.lit(first), F.lit(last)))
 

@@ -41,7 +41,11 @@ def store_root(spark: SparkSession) -> str:
             checkpoint = None
     if checkpoint:
         return checkpoint.rstrip("/") + "/paceboard"
-    warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
+    warehouse = _conf(spark, "spark.sql.warehouse.dir")
+    if not spark.sparkContext.master.startswith("local[") and (not warehouse or warehouse.endswith("/spark-warehouse")):
+        # The default warehouse is a folder of each machine's own.
+        raise ValueError(f"set {STORE_CONF} or spark.checkpoint.dir to a folder that all executors share")
+    warehouse = warehouse or "spark-warehouse"
     return warehouse.rstrip("/") + "/paceboard"
 
 

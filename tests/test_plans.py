@@ -1,12 +1,15 @@
 """Plan checks: no Python UDFs or cartesian products, filters reach the scans, invariants hold."""
 
+import datetime as dt
 import os
+import re
 
 import pytest
 
 from paceboard.functions.calendar import ReportPeriod
 from paceboard.operators.loans import agent_cohort_measures
 from paceboard.plans import activity_history, loan_history, quality, report
+from paceboard.plans.daily_scorecards import scorecards_for_dates
 from paceboard.sources.readers import Sources
 
 
@@ -35,6 +38,27 @@ def test_week_filter_reaches_the_activity_scan(spark, sample):
     assert "ReadSchema: struct<employee_code:string,activity_date:date,event_name:string,channel:string>" in plan
 
 
+def test_agents_are_the_broadcast_side_of_the_phone_join(spark, sample):
+    plan = _plan(report.phone_daily_job(spark, sample))
+    assert re.search(r"BroadcastHashJoin \[extension#\d+L?\], \[_agent_ext#\d+L?\], Inner, BuildRight", plan)
+
+
+def test_multi_date_scorecards_never_join_the_loan_extract(spark, sample):
+    cards = scorecards_for_dates(Sources(spark, sample), [dt.date(2026, 1, 5), dt.date(2026, 1, 22)])
+    plan = cards._jdf.queryExecution().optimizedPlan()
+
+    def below(node, joined):
+        """Loan scans that reach a join before an aggregation."""
+        name, found = node.nodeName(), []
+        if name in ("Relation", "LogicalRelation") or not node.children().size():
+            return [node.toString()] if joined and "pre_process_ts" in node.toString() else []
+        for i in range(node.children().size()):
+            found += below(node.children().apply(i), name == "Join" or joined and name != "Aggregate")
+        return found
+
+    assert "pre_process_ts" in plan.toString() and below(plan, False) == []
+
+
 def test_scorecard_invariants(spark, sample):
     card = report.agent_scorecard_job(spark, sample)
     rows = card.collect()
