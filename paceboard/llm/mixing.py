@@ -154,5 +154,6 @@ def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """
     times = mix_sources(docs, seed).where("taken > 0").select(
         F.col("doc_id").alias("mixed_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("mixed_times"))
-    rows = docs.join(times, docs["doc_id"] == times["mixed_id"]).where("mixed_times > 0")
-    return rows.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), "mixed_times")).alias("mixed_copy")).drop("mixed_copy")
+    copy = "copy" + "_" * max(map(len, docs.columns))  # longer than any column's own name
+    rows = docs.join(times, docs["doc_id"] == times["mixed_id"]).where(times["mixed_times"] > 0)
+    return rows.select(*[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), times["mixed_times"])).alias(copy)).drop(copy)

@@ -211,6 +211,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """
     space = Workspace(docs.sparkSession)
     placed = write_token_files(docs, space, tokenizer, end_id)
-    found = scan_token_files(placed.select("folder", "file").distinct(), end_id)
+    found = scan_token_files(placed.select("folder", "file").distinct(), end_id, encoder(tokenizer, True).dtype.itemsize)
     # Both sides grow with the corpus, so neither is broadcast.
     return placed.join(found.hint("merge"), ["folder", "file", "place"]).select("doc_id", "n_tokens", "file", "start")
