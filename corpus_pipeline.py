@@ -3,6 +3,11 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, source_dir) and
 returns a DataFrame. ``run`` writes each result as Parquet and reads it again as
 the next step's documents, so a failure repeats one step.
+
+``doc_id`` must be unique and not null; all other columns may be null, and further ones
+are carried along. Null and empty texts are never toxic, duplicates or leaks; they carry no
+words to a mix, so mixing leaves them out. Of equal documents, the one with the smallest
+``doc_id`` stays. An empty table gives an empty result at every stage.
 """
 
 from __future__ import annotations
