@@ -33,7 +33,8 @@ REGISTERS = 1 << BUCKET_BITS
 REST_BITS = 64 - BUCKET_BITS
 # Documents of one block are compared with each other at once; larger groups are split into pairs of blocks.
 BLOCK = 1024
-COLUMNS = 4096
+COLUMNS = 1024
+ROWS = 256
 # Five standard errors of an estimate from 128 registers below the threshold.
 DOUBTFUL = PERCENT / 100 - 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 
@@ -224,10 +225,13 @@ def merged_components(sets: list[np.ndarray], components: np.ndarray) -> np.ndar
         holds = np.zeros((len(sets), COLUMNS), dtype=np.float32)
         holds[owner[part], column[part] - start] = 1
         common += holds @ holds.T
-    linked = (100 + PERCENT) * common.astype(np.float64) >= PERCENT * (sizes[:, None] + sizes[None, :])
+    linked = np.zeros(common.shape, dtype=bool)
+    for rows in (slice(i, i + ROWS) for i in range(0, len(sets), ROWS)):
+        linked[rows] = (100 + PERCENT) * common[rows].astype(np.float64) >= PERCENT * (sizes[rows, None] + sizes[None, :])
+    del common
     found = components.copy()
     while True:
-        lowest = np.where(linked, found[None, :], found[:, None]).min(axis=1)
+        lowest = np.concatenate([np.where(linked[i:i + ROWS], found[None, :], found[i:i + ROWS, None]).min(axis=1) for i in range(0, len(sets), ROWS)])
         # All sets of a component move together.
         _, group = np.unique(components, return_inverse=True)
         best = np.full(group.max() + 1, np.iinfo(np.int64).max)
@@ -262,11 +266,12 @@ def links_between_groups(docs: DataFrame, members: DataFrame, space: Workspace)
     calls = tiles.count() // BLOCK + 1
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("tile")
-        tile, component = np.asarray(table.column("tile")), np.asarray(table.column("component"))
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in table.column("shingles").to_pylist()]
+        order = np.argsort(np.asarray(table.column("tile")), kind="stable")
+        tile, component = np.asarray(table.column("tile"))[order], np.asarray(table.column("component"))[order]
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(tile)) + 1, [len(tile)]])
-        lowest = np.concatenate([merged_components(sets[a:b], component[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
+        shingles = table.column("shingles")
+        sets = lambda rows: [np.frombuffer(shingles[int(i)].as_buffer(), dtype=np.uint64) for i in rows]
+        lowest = np.concatenate([merged_components(sets(order[a:b]), component[a:b]) for a, b in zip(cuts[:-1], cuts[1:])])
         pairs = np.unique(np.stack([component, lowest], axis=1)[component != lowest], axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
