@@ -12,13 +12,14 @@ import inspect
 from pyspark.sql import SparkSession
 
 from paceboard.plans import (
-    activity_history, conform, daily_scorecards, event_loans, forecast, late_grades, loan_history, month_end_outlook, phone_credit, phone_history,
-    quality, repeat_effect, report, scorecard_views, snapshots, trend_alerts,
+    activity_history, conform, daily_scorecards, event_loans, forecast, funding_curve, late_grades, lead_forecast, loan_handover, loan_history,
+    month_end_outlook, phone_credit, phone_history, quality, repeat_effect, report, scorecard_views, snapshots, target_proposal, trend_alerts,
 )
 from paceboard.streaming import jobs as streams
 
-MODULES = [report, conform, daily_scorecards, event_loans, forecast, late_grades, loan_history, activity_history, month_end_outlook, phone_credit,
-           phone_history, quality, repeat_effect, scorecard_views, snapshots, trend_alerts, streams]
+MODULES = [report, conform, daily_scorecards, event_loans, forecast, funding_curve, late_grades, lead_forecast, loan_handover,
+           loan_history, activity_history, month_end_outlook, phone_credit, phone_history, quality, repeat_effect, scorecard_views, snapshots,
+           target_proposal, trend_alerts, streams]
 
 
 def available_jobs() -> dict:

@@ -61,8 +61,8 @@ def week_starts(first_week, last_week) -> list[dt.date]:
 
 
 def weekly_agent_history(activity: DataFrame, agents: DataFrame, first_week=FIRST_WEEK,
-                         last_week=LAST_WEEK, cfg=DEFAULT_CONFIG) -> DataFrame:
-    """Week-by-week measures per active Refi Plus agent, also for weeks without events.
+                         last_week=LAST_WEEK, cfg=DEFAULT_CONFIG, scope: str = "refi_scope") -> DataFrame:
+    """Week-by-week measures per active agent in ``scope``, also for weeks without events.
 
     Events are aggregated per (code, week) once; each agent's weeks are
     generated with ``sequence`` on its own row, so there is no cross join.
@@ -74,7 +74,7 @@ def weekly_agent_history(activity: DataFrame, agents: DataFrame, first_week=FIRS
         .groupBy(key_form("employee_code").alias("employee_code"), monday_of(F.col("activity_date")).alias("week_start"))
         .agg(*act.lead_measures(cfg))
     )
-    spine = agents.where(F.col("active") & F.col("refi_scope")).select(
+    spine = agents.where(F.col("active") & F.col(scope)).select(
         "employee_code",
         F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     return spine.join(counts, ["employee_code", "week_start"], "left").select(
