@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from paceboard.llm.storage import Workspace, open_store, scatter
 
 LEAST_REVISIT_BYTES = 100
+LINES_PER_RANGE = 100_000
 INDEX = "page_id long, url_key string, captured_at string, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, archive string, position long"
 
 
@@ -160,26 +161,38 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return scatter(archives, "archive").mapInArrow(read, INDEX)
 
 
+def ascending_runs(lines: Iterable[dict]) -> list[list[dict]]:
+    """Cut lines into runs wherever their order falls; sorted runs that follow each other come out as they went in."""
+    runs, last = [], None
+    for line in lines:
+        order = history_order(line)
+        if last is None or order < last:
+            runs.append([])
+        runs[-1].append(line)
+        last = order
+    return runs
+
+
 def merge_index(runs: DataFrame) -> DataFrame:
     """Merge sorted runs into one order by URL key, time and page.
 
-    Each task gets one range of keys and merges the parts of all runs in it. The
-    order holds within and across the result's partitions.
+    Each task gets one range of keys and merges the parts of all runs in it, which
+    keep their order through the shuffle. The number of ranges grows with the index,
+    so that a task holds about ``LINES_PER_RANGE`` lines at most, also where one host
+    has most pages. The order holds within and across the result's partitions.
     """
+    ranges = max(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), runs.count() // LINES_PER_RANGE + 1)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own: dict[str, list] = {}
-        schema = None
-        for batch in batches:
-            schema = batch.schema
-            for line in batch.to_pylist():
-                own.setdefault(line["archive"], []).append(line)
-        # A run keeps its order through the shuffle unless Spark reads it in several pieces.
-        lines = merge_runs([sorted(run, key=history_order) for run in own.values()], history_order)
+        batches = iter(batches)
+        first = next(batches, None)
+        if first is None:
+            return
+        lines = merge_runs(ascending_runs(line for batch in itertools.chain([first], batches) for line in batch.to_pylist()), history_order)
         while part := list(itertools.islice(lines, 10_000)):
-            yield pa.RecordBatch.from_pylist(part, schema=schema)
+            yield pa.RecordBatch.from_pylist(part, schema=first.schema)
 
-    return runs.repartitionByRange("url_key", "captured_at", "page_id").mapInArrow(merge, INDEX)
+    return runs.repartitionByRange(ranges, "url_key", "captured_at", "page_id").mapInArrow(merge, INDEX)
 
 
 def capture_histories(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") -> DataFrame:
