@@ -18,6 +18,7 @@ from paceboard.sources.store import new_run_id, source_store
 from paceboard.streaming.common import exists, hadoop_path, read_log, read_state, upsert, write_batch
 
 LOANS_PER_RANGE = 1_000_000
+SHARES = 4  # tasks, and files, that one range of loan numbers is dealt to
 
 
 def loan_versions(rows: DataFrame) -> DataFrame:
@@ -31,8 +32,9 @@ def loan_versions(rows: DataFrame) -> DataFrame:
 
 
 def merge_versions(states: DataFrame) -> DataFrame:
-    """One row per loan from any number of partial states."""
-    merged = states.groupBy("loan_range", "loan_id").agg(
+    """One row per loan from any number of partial states, dealt to tasks by range."""
+    dealt = states.withColumn("share", F.pmod("loan_id", F.lit(SHARES))).repartition("loan_range", "share")
+    merged = dealt.groupBy("loan_range", "share", "loan_id").agg(
         F.max("latest.updated_ts").alias("updated_ts"),
         F.array_distinct(F.flatten(F.collect_list(F.concat(F.array("latest"), "conflicting")))).alias("rows"),
         F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
@@ -91,7 +93,8 @@ def stored_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     if added or batch_id < 0:
         batch_id += 1
         rows = spark.read.schema(LOANS).parquet(*[files[f] for f in added]) if known else Sources(spark, source_dir).loans
-        upsert(merge_versions(loan_versions(rows.dropDuplicates())), batch_id, f"{run}/state", "loan_range", merge_versions)
+        # Copies collapse before rows are dealt by range, so a loan that is repeated very often burdens no task.
+        upsert(loan_versions(rows.dropDuplicates()), batch_id, f"{run}/state", "loan_range", merge_versions, loan_versions(rows))
         write_batch(rows.where(F.col("loan_id").isNull()), batch_id, f"{run}/quarantine/unnumbered")
         write_batch(conflicting_loans(read_state(spark, f"{run}/state", states, batch_id)), batch_id, f"{run}/quarantine/conflicts")
         write_batch(spark.createDataFrame([(f,) for f in added], "file string"), batch_id, f"{run}/files")

@@ -90,7 +90,7 @@ def read_state(spark: SparkSession, path: str, schema: StructType, up_to: int |
 
 
 def upsert(batch: DataFrame, batch_id: int, path: str, partition: str,
-           merge: Callable[[DataFrame], DataFrame]) -> None:
+           merge: Callable[[DataFrame], DataFrame], rows: DataFrame | None = None) -> None:
     """Merge a micro-batch into the stored rows of the partitions that it touches.
 
     ``merge`` reduces stored and new rows, which have the same columns, to one
@@ -98,18 +98,20 @@ def upsert(batch: DataFrame, batch_id: int, path: str, partition: str,
     written whole; the others are neither read nor written, and earlier versions are
     never read again, so a batch costs the same however long the table has been kept. A
     replayed batch starts from what earlier batches stored, so it changes nothing.
-    One partition's merged rows must fit a task.
+    ``merge`` also deals the rows to tasks, by the partition and at most a few shares of it,
+    as each task writes a file for every partition that it holds. So they move only once.
+
+    The batch is read twice, first for the partitions that it touches. ``rows`` may name
+    them instead, where they are cheaper to read than the batch.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
-    touched = [f"{partition}={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}" for r in batch.select(partition).distinct().collect()]
+    touched = [f"{partition}={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}" for r in (batch if rows is None else rows).select(partition).distinct().collect()]
     before = _newest_batches(spark, path, int(batch_id) - 1)
     stored = _read_partitions(spark, path, batch.schema, {part: before[part] for part in touched if part in before})
-    merged = merge(stored.select(*batch.columns).unionByName(batch))
-    write_batch(merged.repartition(partition), batch_id, path, partition)
+    every = stored.select(*batch.columns).unionByName(batch) if before.keys() & set(touched) else batch
+    write_batch(merge(every), batch_id, path, partition)
     newest = before | dict.fromkeys(touched, int(batch_id))
     spark.createDataFrame(sorted(newest.items()), "part string, newest long").coalesce(1).write.mode("overwrite").parquet(f"{path}-newest/batch_id={int(batch_id)}")
-    batch.unpersist()
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

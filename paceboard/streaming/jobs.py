@@ -84,12 +84,14 @@ def lead_counts_stream_job(spark: SparkSession, source_dir: str, location: str |
     keys = [key_form("employee_code").alias("employee_code"), monday_of(F.col("activity_date")).alias("week_start")]
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("employee_code", "week_start").agg(*[F.sum(c).alias(c) for c in act.LEAD_MEASURES])
+        return rows.repartition("week_start").groupBy("employee_code", "week_start").agg(*[F.sum(c).alias(c) for c in act.LEAD_MEASURES])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_events(batch, batch_id, seen).persist()
         write_batch(fresh.select("event_day", "event_id"), batch_id, seen, "event_day")
-        upsert(fresh.groupBy(*keys).agg(*act.lead_measures()), batch_id, counts, "week_start", add_up)
+        added = fresh.groupBy(*keys).agg(*act.lead_measures()).persist()
+        upsert(added, batch_id, counts, "week_start", add_up)
+        added.unpersist()
         fresh.unpersist()
 
     run_available(events.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
@@ -115,13 +117,15 @@ def phone_counts_stream_job(spark: SparkSession, source_dir: str, location: str
             F.max("snapshot_ts").alias("last_snapshot_ts"), F.collect_set("agent_name").alias("names"))
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("extension", "call_date").agg(
+        return rows.repartition("call_date").groupBy("extension", "call_date").agg(
             F.max("outbounds").alias("outbounds"), F.sum("snapshots").alias("snapshots"),
             F.max("last_snapshot_ts").alias("last_snapshot_ts"),
             F.array_distinct(F.flatten(F.collect_list("names"))).alias("names"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(partial(batch), batch_id, counts, "call_date", merge)
+        added = partial(batch).persist()
+        upsert(added, batch_id, counts, "call_date", merge)
+        added.unpersist()
 
     run_available(snaps.writeStream.foreachBatch(each_batch), f"{store}/checkpoint")
     schema = partial(spark.createDataFrame([], snaps.schema)).schema

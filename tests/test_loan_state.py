@@ -8,6 +8,7 @@ from paceboard.plans.loan_history import loan_status_job
 from paceboard.operators.loans import current_state
 from paceboard.plans.loan_state import extract_files, stored_current_state
 from paceboard.sources.readers import Sources
+from paceboard.streaming import common
 from paceboard.streaming.jobs import loans_state_stream_job
 
 OLD, NEW = ts("2024-02-01 05:30:00"), ts("2024-02-02 05:30:00")
@@ -44,6 +45,14 @@ def test_a_rewritten_file_starts_a_new_state(spark, scratch):
     assert _state(stored_current_state(spark, scratch)) == {2: ("b", 1)}
 
 
+def test_a_load_moves_rows_twice_to_collapse_copies_and_to_deal_them_by_range(spark, scratch, monkeypatch):
+    _add(spark, scratch, [{"loan_id": i, "program": "a", "updated_ts": t} for i in (1, 1, 2, 3, 5_000_000) for t in (OLD, NEW)])
+    plans, write = [], common.write_batch
+    monkeypatch.setattr(common, "write_batch", lambda df, *args: (plans.append(df._jdf.queryExecution().executedPlan().toString()), write(df, *args)))
+    assert _state(stored_current_state(spark, scratch)) == {i: ("a", 2) for i in (1, 2, 3, 5_000_000)}
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
+
+
 def test_versions_that_differ_only_in_which_column_is_null_count_apart(spark, scratch):
     rows = [{"loan_id": 1, "withdrawn_ts": OLD, "updated_ts": OLD}, {"loan_id": 1, "rescinded_ts": OLD, "updated_ts": OLD}, {"loan_id": 1, "updated_ts": NEW}]
     _add(spark, scratch, rows)
