@@ -19,6 +19,7 @@ from paceboard.streaming.common import exists, hadoop_path, read_log, read_state
 
 LOANS_PER_RANGE = 1_000_000
 SHARES = 4  # tasks, and files, that one range of loan numbers is dealt to
+ROWS_PER_TASK = 50_000  # merging sorts whole rows, which should stay in memory
 
 
 def loan_versions(rows: DataFrame) -> DataFrame:
@@ -31,9 +32,12 @@ def loan_versions(rows: DataFrame) -> DataFrame:
         F.filter(F.array(row), lambda _: F.lit(False)).alias("conflicting"), F.array(version).alias("seen"))
 
 
-def merge_versions(states: DataFrame) -> DataFrame:
-    """One row per loan from any number of partial states, dealt to tasks by range."""
-    dealt = states.withColumn("share", F.pmod("loan_id", F.lit(SHARES))).repartition("loan_range", "share")
+def merge_versions(states: DataFrame, size: int) -> DataFrame:
+    """One row per loan from partial states, ``size`` in number, dealt to tasks by range.
+
+    There are more tasks the more rows there are, whatever the session's shuffle partitions.
+    """
+    dealt = states.withColumn("share", F.pmod("loan_id", F.lit(SHARES))).repartition(SHARES + size // ROWS_PER_TASK, "loan_range", "share")
     merged = dealt.groupBy("loan_range", "share", "loan_id").agg(
         F.max("latest.updated_ts").alias("updated_ts"),
         F.array_distinct(F.flatten(F.collect_list(F.concat(F.array("latest"), "conflicting")))).alias("rows"),

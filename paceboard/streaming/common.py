@@ -90,7 +90,7 @@ def read_state(spark: SparkSession, path: str, schema: StructType, up_to: int |
 
 
 def upsert(batch: DataFrame, batch_id: int, path: str, partition: str,
-           merge: Callable[[DataFrame], DataFrame], rows: DataFrame | None = None) -> None:
+           merge: Callable[[DataFrame, int], DataFrame], rows: DataFrame | None = None) -> None:
     """Merge a micro-batch into the stored rows of the partitions that it touches.
 
     ``merge`` reduces stored and new rows, which have the same columns, to one
@@ -100,16 +100,20 @@ def upsert(batch: DataFrame, batch_id: int, path: str, partition: str,
     replayed batch starts from what earlier batches stored, so it changes nothing.
     ``merge`` also deals the rows to tasks, by the partition and at most a few shares of it,
     as each task writes a file for every partition that it holds. So they move only once.
+    It is told how many rows there are, so that tasks can grow in number and not in size.
 
     The batch is read twice, first for the partitions that it touches. ``rows`` may name
     them instead, where they are cheaper to read than the batch.
     """
     spark = batch.sparkSession
-    touched = [f"{partition}={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}" for r in (batch if rows is None else rows).select(partition).distinct().collect()]
+    counts = (batch if rows is None else rows).groupBy(partition).agg(F.count("*")).collect()
+    touched, size = [f"{partition}={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}" for r in counts], sum(r[1] for r in counts)
     before = _newest_batches(spark, path, int(batch_id) - 1)
     stored = _read_partitions(spark, path, batch.schema, {part: before[part] for part in touched if part in before})
-    every = stored.select(*batch.columns).unionByName(batch) if before.keys() & set(touched) else batch
-    write_batch(merge(every), batch_id, path, partition)
+    every = batch
+    if before.keys() & set(touched):
+        every, size = stored.select(*batch.columns).unionByName(batch), size + stored.count()
+    write_batch(merge(every, size), batch_id, path, partition)
     newest = before | dict.fromkeys(touched, int(batch_id))
     spark.createDataFrame(sorted(newest.items()), "part string, newest long").coalesce(1).write.mode("overwrite").parquet(f"{path}-newest/batch_id={int(batch_id)}")
 

@@ -83,7 +83,7 @@ def lead_counts_stream_job(spark: SparkSession, source_dir: str, location: str |
     counts, seen = f"{store}/counts", f"{store}/events"
     keys = [key_form("employee_code").alias("employee_code"), monday_of(F.col("activity_date")).alias("week_start")]
 
-    def add_up(rows: DataFrame) -> DataFrame:
+    def add_up(rows: DataFrame, _size: int) -> DataFrame:
         return rows.repartition("week_start").groupBy("employee_code", "week_start").agg(*[F.sum(c).alias(c) for c in act.LEAD_MEASURES])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -116,7 +116,7 @@ def phone_counts_stream_job(spark: SparkSession, source_dir: str, location: str
             F.max("outbound_count").alias("outbounds"), F.count(F.lit(1)).alias("snapshots"),
             F.max("snapshot_ts").alias("last_snapshot_ts"), F.collect_set("agent_name").alias("names"))
 
-    def merge(rows: DataFrame) -> DataFrame:
+    def merge(rows: DataFrame, _size: int) -> DataFrame:
         return rows.repartition("call_date").groupBy("extension", "call_date").agg(
             F.max("outbounds").alias("outbounds"), F.sum("snapshots").alias("snapshots"),
             F.max("last_snapshot_ts").alias("last_snapshot_ts"),

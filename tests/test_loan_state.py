@@ -3,6 +3,7 @@
 import os
 
 from helpers import loans, ts
+from paceboard.plans import loan_state
 from paceboard.plans.conform import loans_current_state_job
 from paceboard.plans.loan_history import loan_status_job
 from paceboard.operators.loans import current_state
@@ -53,6 +54,18 @@ def test_a_load_moves_rows_twice_to_collapse_copies_and_to_deal_them_by_range(sp
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [2]
 
 
+def test_a_larger_load_is_merged_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(loan_state, "ROWS_PER_TASK", 10)
+    tasks, write = [], common.write_batch
+    monkeypatch.setattr(common, "write_batch", lambda df, *args: (tasks.append(df.rdd.getNumPartitions()), write(df, *args)))
+    _add(spark, scratch, [{"loan_id": i, "updated_ts": OLD} for i in range(100)])
+    stored_current_state(spark, scratch)
+    _add(spark, scratch, [{"loan_id": i, "updated_ts": NEW} for i in range(30)])
+    assert _state(stored_current_state(spark, scratch)) == {i: (None, 1 + (i < 30)) for i in range(100)}
+    # The second load also reads the 100 loans that are stored.
+    assert tasks == [14, 17]
+
+
 def test_versions_that_differ_only_in_which_column_is_null_count_apart(spark, scratch):
     rows = [{"loan_id": 1, "withdrawn_ts": OLD, "updated_ts": OLD}, {"loan_id": 1, "rescinded_ts": OLD, "updated_ts": OLD}, {"loan_id": 1, "updated_ts": NEW}]
     _add(spark, scratch, rows)
